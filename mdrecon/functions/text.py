@@ -6,8 +6,6 @@ Spark's one-argument ``trim`` does. Key comparisons everywhere else are by exact
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,20 +40,17 @@ def key_normal_form(column) -> Column:
     return F.when(t.rlike(r"^[0-9]+\z"), F.regexp_replace(t, r"^0+(?=[0-9])", "")).otherwise(t)
 
 
-def _name_key_value(value):
-    if value is None:
-        return None
-    return " ".join(unicodedata.normalize("NFC", value).lower().split())
-
-
-@F.pandas_udf(StringType())
-def _name_key_udf(names: pd.Series) -> pd.Series:
-    return names.map(_name_key_value, na_action="ignore")
-
-
 def name_key(column) -> Column:
     """Matching key of a firm name: NFC, full Unicode lower case, white-space runs collapsed to
     one space, trimmed. Spark has no Unicode normalisation built in, so this one step runs as an
-    Arrow-batched pandas UDF.
+    Arrow-batched pandas UDF. The function is nested so it ships to the Python workers by value
+    and needs nothing but the standard library there.
     """
-    return _name_key_udf(as_col(column))
+
+    def normalise(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return names.map(lambda v: " ".join(ud.normalize("NFC", v).lower().split()),
+                         na_action="ignore")
+
+    return F.pandas_udf(normalise, StringType())(as_col(column))
