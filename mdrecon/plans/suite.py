@@ -31,7 +31,7 @@ from mdrecon.plans import presets as P
 from mdrecon.sources.tables import MigrationTables
 
 # ---------------------------------------------------------------------------------------------
-# SQL building blocks (DuckDB dialect) for the reference statements below
+# SQL building blocks (DuckDB dialect) for the result statements below
 # ---------------------------------------------------------------------------------------------
 
 NUMBER_PREFIX_SQL = r"'^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)'"

@@ -8,6 +8,7 @@ number such as ``0001`` keeps its zeros and ``''`` stays distinct from NULL.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -191,6 +192,24 @@ class MigrationTables:
     def t001w(self) -> DataFrame:
         return load_target(self.spark, table_path(self.data_dir, T001W.name), T001W)
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        names = ["mara", "makt", "marc", "kna1", "src_mara", "src_makt", "src_marc", "src_kna1"]
-        return {n: getattr(self, n) for n in names}
+    def as_dict(self) -> Mapping[str, DataFrame]:
+        """The eight migration tables by name, each loaded only when first looked up."""
+        return _LazyTables(self)
+
+
+class _LazyTables(Mapping):
+    NAMES = ("mara", "makt", "marc", "kna1", "src_mara", "src_makt", "src_marc", "src_kna1")
+
+    def __init__(self, tables: MigrationTables):
+        self._tables = tables
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.NAMES:
+            raise KeyError(name)
+        return getattr(self._tables, name)
+
+    def __iter__(self):
+        return iter(self.NAMES)
+
+    def __len__(self) -> int:
+        return len(self.NAMES)

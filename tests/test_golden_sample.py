@@ -15,6 +15,7 @@ from mdrecon.plans import presets as P
 from mdrecon.plans.report import write_report
 from mdrecon.sources.tables import KNA1, MAKT, MARA, MARC, load_source, load_target
 
+# Sample materials, descriptions, plants and customers, made up for the test.
 MARA_ROWS = [
     ("1001", "FERT", "M", "1001", "EA", 12.5, "2024-01-10"),
     ("1002", "HALB", "M", "1002", "KG", 3.2, "2024-01-11"),

@@ -82,7 +82,7 @@ def test_row_and_key_checks_ignore_partitioning(spark, rows, parts):
 
 @SETTINGS
 @given(texts=st.lists(TEXTS, min_size=1, max_size=10))
-def test_number_reading_matches_reference_rule(spark, texts):
+def test_number_reading_matches_lenient_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r[0] for r in df.select(as_number("v")).collect()]
     assert got == [_lenient(t) for t in texts]
