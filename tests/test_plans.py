@@ -52,3 +52,11 @@ def test_weight_check_never_joins_raw_rows(spark, sf_small):
     assert len(source_scans) == 1
     # every join input is an aggregate of one side, never a scan of raw rows
     assert plan.count("HashAggregate") >= 8
+
+
+def test_command_line_lists_every_job():
+    from mdrecon.__main__ import available_jobs
+
+    jobs = available_jobs()
+    assert len(jobs) >= 85
+    assert {"check_pass_rates", "missing_in_target", "streaming_dedup"} <= set(jobs)
