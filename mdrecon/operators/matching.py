@@ -70,29 +70,39 @@ def link_edges(records: DataFrame, block_cols: Sequence[str]) -> DataFrame:
     return star.unionByName(to_prefix).where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on an edge, the component being the smallest node
-    of its connected component. Each round moves every node to the smallest label among itself
-    and its neighbours; rounds end when no label changes."""
-    spark = edges.sparkSession
-    shared_root(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    of its connected component.
+
+    Each round rewires edges in two steps. First every node hands its larger neighbours to its
+    smallest neighbour, then every node hands its smaller neighbours to the smallest of them. Long
+    chains halve in each round, so their number grows with the logarithm of the longest chain.
+    Rounds end when the edges stay the same: each node then points to its component's smallest.
+    """
+    shared_root(edges.sparkSession)
+    links = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("parent")
     ).distinct().checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("label")
-    ).checkpoint()
-    for _ in range(max_iterations):
-        offered = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_iterations} rounds")
+    state = None
+    while (found := _edge_state(links)) != state:
+        state = found
+        around = links.unionByName(links.select(F.col("parent").alias("node"),
+                                                F.col("node").alias("parent")))
+        smallest = around.groupBy("node").agg(F.least("node", F.min("parent")).alias("best"))
+        links = around.join(smallest, "node").where(F.col("parent") > F.col("node")).select(
+            F.col("parent").alias("node"), F.col("best").alias("parent")).distinct()
+        smallest = links.groupBy("node").agg(F.min("parent").alias("best"))
+        links = links.join(smallest, "node").select(F.explode(F.array(
+            F.struct("node", F.col("best").alias("parent")),
+            F.struct(F.col("parent").alias("node"), F.col("best").alias("parent")),
+        )).alias("link")).select("link.*").where(F.col("node") != F.col("parent"))
+        links = links.distinct().checkpoint()
+    roots = links.select(F.col("parent").alias("node")).distinct()
+    return links.select("node", F.col("parent").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component")))
+
+
+def _edge_state(links: DataFrame) -> tuple:
+    """The number of edges and a checksum that doesn't depend on their order."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)")))
+                 .first())
