@@ -90,23 +90,38 @@ def latent_space(passages: DataFrame, weights: np.ndarray, dimensions: int = DIM
                  seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Buckets that occur in the passages and their coordinates, by randomised SVD.
 
-    The passages, columns ``(row, text)`` with rows numbered from 0, stay on the executors. The
-    driver sees a few numbers per passage, and per bucket that occurs: passages must be of bounded
-    number.
+    The matrix has a row for each passage (columns ``row``, numbered from 0, and ``text``) and is
+    never put together: the executors multiply their rows. The driver sees a few numbers per
+    passage and per bucket that occurs, so passages must be of bounded number and lie in few
+    partitions.
     """
     context = passages.sparkSession.sparkContext
     n = passages.count()
     size = min(dimensions + EXTRA, n)
-    weights = context.broadcast(weights)
+
+    def occurring(batches):
+        for batch in batches:
+            found = [at for at, _ in _rows(_column(batch, "text"), weights)]
+            found = np.unique(np.concatenate(found)) if found else np.zeros(0, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found)], names=["bucket"])
+
+    used = passages.mapInArrow(occurring, "bucket long").distinct().toPandas()["bucket"]
+    used = np.sort(used.to_numpy())
+    own = weights[used]
+
+    def rows(texts):
+        """Non-zero places among the used buckets, and values, of each row of the matrix."""
+        table = np.zeros(1 << BUCKET_BITS, dtype=np.float32)
+        table[used] = own
+        return [(np.searchsorted(used, at), v) for at, v in _rows(texts, table)]
 
     def times(directions: np.ndarray) -> np.ndarray:
-        """The matrix of the passages times a matrix with a row for each bucket."""
+        """The matrix of the passages times a matrix with a row for each used bucket."""
         shared = context.broadcast(directions.astype(np.float32))
 
         def run(batches):
             for batch in batches:
-                found = [(v @ shared.value[at]).tobytes()
-                         for at, v in _rows(_column(batch, "text"), weights.value)]
+                found = [(v @ shared.value[at]).tobytes() for at, v in rows(_column(batch, "text"))]
                 yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.binary())],
                                                  names=["row", "found"])
 
@@ -116,38 +131,31 @@ def latent_space(passages: DataFrame, weights: np.ndarray, dimensions: int = DIM
         return out
 
     def times_transposed(basis: np.ndarray) -> np.ndarray:
-        """A row for each bucket: the transposed matrix of the passages times a basis."""
+        """The transposed matrix of the passages times a basis: a row for each used bucket."""
         shared = context.broadcast(basis.astype(np.float32))
 
         def run(batches):
-            total = {}
+            total = np.zeros((len(used), basis.shape[1]), dtype=np.float32)
             for batch in batches:
-                rows = batch.column("row").to_pylist()
-                for row, (at, v) in zip(rows, _rows(_column(batch, "text"), weights.value),
-                                        strict=True):
-                    for place, part in zip(at.tolist(), np.outer(v, shared.value[row]), strict=True):
-                        total[place] = total.get(place, 0) + part
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(total), pa.int64()),
-                 pa.array([v.astype(np.float32).tobytes() for v in total.values()], pa.binary())],
-                names=["bucket", "part"])
-
-        out = np.zeros((1 << BUCKET_BITS, basis.shape[1]), dtype=np.float32)
-        for r in passages.mapInArrow(run, "bucket long, part binary").toLocalIterator():
-            out[r["bucket"]] += np.frombuffer(r["part"], dtype=np.float32)
-        return out
+                for row, (at, v) in zip(batch.column("row").to_pylist(),
+                                        rows(_column(batch, "text")), strict=True):
+                    total[at] += np.outer(v, shared.value[row])
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())],
+                                             names=["part"])
+
+        parts = passages.mapInArrow(run, "part binary").collect()
+        return sum(np.frombuffer(r["part"], dtype=np.float32).reshape(len(used), -1)
+                   for r in parts)
 
     rng = np.random.default_rng(seed)
-    basis = np.linalg.qr(times(rng.standard_normal((1 << BUCKET_BITS, size), dtype=np.float32)))[0]
+    basis = np.linalg.qr(times(rng.standard_normal((len(used), size), dtype=np.float32)))[0]
     for _ in range(POWER_ITERATIONS):
         basis = np.linalg.qr(times(times_transposed(basis)))[0]
     small = times_transposed(basis)
     strength, turn = np.linalg.eigh(small.T @ small)
     order = np.argsort(strength)[::-1][:dimensions]
     order = order[strength[order] > 1e-6]
-    space = small @ (turn[:, order] / np.sqrt(strength[order]))
-    used = np.flatnonzero(np.abs(space).sum(axis=1) > 0)
-    return used, space[used].astype(np.float32)
+    return used, (small @ (turn[:, order] / np.sqrt(strength[order]))).astype(np.float32)
 
 
 @dataclass
