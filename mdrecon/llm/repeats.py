@@ -13,8 +13,8 @@ Three things keep this small and even:
 
 * A window can only repeat if its minimiser does. Minimisers are counted first, and only runs with
   a repeated one are packed and sent.
-* Equal packed strings are counted before they travel, so thousands of copies of a document send
-  each string once.
+* Equal packed strings are counted before they travel, so of thousands of copies of a document
+  each task sends one.
 * Word groups that a large share of the corpus has, such as those of a notice on every page, rank
   last as minimisers. Windows at the edges of such a passage go to other buckets by what else they
   hold.
@@ -22,16 +22,17 @@ Three things keep this small and even:
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mdrecon.llm.tables import read_table
 from mdrecon.llm.words import Words, groups, hash_words, mix
-from mdrecon.session import shared_root
 
 WINDOW_WORDS = 35
 #: Words of the groups that serve as minimisers.
@@ -135,27 +136,50 @@ def _minimisers(window: int, frequent, count_only: bool):
     return run
 
 
-def _pack(window: int):
+def _packed(batch: pa.RecordBatch, window: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """``(row, first word, minimiser, string)`` of each run of windows, with its words as one
+    string."""
+    for row, (text, runs) in enumerate(zip(_texts(batch), batch.column("runs").to_pylist(),
+                                           strict=True)):
+        words = text.split()
+        for r in runs:
+            yield (row, r["first"], r["minimiser"],
+                   b" ".join(words[r["first"]:r["first"] + r["length"] + window - 1]))
+
+
+def _strings(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words of each run of windows as one string."""
+        """The distinct strings of a batch and how often they occur."""
         for batch in batches:
-            rows = []
-            for key, check, text, runs in zip(
-                    batch.column("key").to_pylist(), batch.column("check").to_pylist(),
-                    _texts(batch), batch.column("runs").to_pylist(), strict=True):
-                words = text.split()
-                rows += [(key, check, r["first"], r["minimiser"],
-                          b" ".join(words[r["first"]:r["first"] + r["length"] + window - 1]))
-                         for r in runs]
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
+            counts = Counter((m, string) for _, _, m, string in _packed(batch, window))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([m for m, _ in counts], pa.int64()),
+                 pa.array([s for _, s in counts], pa.binary()),
+                 pa.array(list(counts.values()), pa.int64())], names=["minimiser", "packed", "n"])
+
+    return run
+
+
+def _occurrences(window: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Where the strings occur, each named by its hash."""
+        for batch in batches:
+            found = [(row, first, m, _print(s)) for row, first, m, s in _packed(batch, window)]
+            rows, first, minimisers, prints = list(zip(*found, strict=True)) or [[]] * 4
+            rows = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, type=k) for c, k in zip(columns, kinds, strict=True)],
-                names=["key", "check", "first", "minimiser", "packed"])
+                [batch.column("key").take(rows), batch.column("check").take(rows),
+                 pa.array(first, pa.int32()), pa.array(minimisers, pa.int64()),
+                 pa.array(prints, pa.int64())],
+                names=["key", "check", "first", "minimiser", "print"])
 
     return run
 
 
+def _print(string: bytes) -> int:
+    return xxhash.xxh64_intdigest(string) - (1 << 63)
+
+
 def repeated_windows(packed: list[bytes], counts: list[int], window: int) -> list[list[int]]:
     """For each packed string of a bucket, the places of the windows that occur again, given how
     often each string occurs. Windows are sorted, so that equal ones lie side by side."""
@@ -177,27 +201,26 @@ def repeated_windows(packed: list[bytes], counts: list[int], window: int) -> lis
 def _count_buckets(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by minimiser; each one's strings are a bucket."""
-        def counted(minimiser, packed, prints, counts):
-            places = repeated_windows(packed, counts, window)
-            keep = [k for k, p in enumerate(places) if p]
+        def counted(minimiser: int, strings: Counter) -> pa.RecordBatch:
+            places = repeated_windows(list(strings), list(strings.values()), window)
+            found = [(minimiser, _print(s), p) for s, p in zip(strings, places, strict=True) if p]
+            columns = list(zip(*found, strict=True)) or [[]] * 3
+            kinds = [pa.int64(), pa.int64(), pa.list_(pa.int32())]
             return pa.RecordBatch.from_arrays(
-                [pa.array([minimiser] * len(keep), type=pa.int64()),
-                 pa.array([prints[k] for k in keep], type=pa.int64()),
-                 pa.array([places[k] for k in keep], type=pa.list_(pa.int32()))],
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                 names=["minimiser", "print", "places"])
 
-        now, rows = None, ([], [], [])
+        now, strings = None, Counter()
         for batch in batches:
-            for minimiser, *row in zip(*(batch.column(c).to_pylist() for c in
-                                         ("minimiser", "packed", "print", "n")), strict=True):
+            for minimiser, string, n in zip(*(batch.column(c).to_pylist() for c in
+                                              ("minimiser", "packed", "n")), strict=True):
                 if minimiser != now:
-                    if rows[0]:
-                        yield counted(now, *rows)
-                    now, rows = minimiser, ([], [], [])
-                for column, value in zip(rows, row, strict=True):
-                    column.append(value)
-        if rows[0]:
-            yield counted(now, *rows)
+                    if strings:
+                        yield counted(now, strings)
+                    now, strings = minimiser, Counter()
+                strings[string] += n
+        if strings:
+            yield counted(now, strings)
 
     return run
 
@@ -242,7 +265,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS,
     if window < GROUP_WORDS:
         raise ValueError(f"a window needs at least {GROUP_WORDS} words")
     spark = docs.sparkSession
-    shared_root(spark)
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"),
                         F.hash("text", "doc_id").alias("check"), "text",
                         *(c for c in keep if c != "text"))
@@ -255,15 +277,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS,
                         "key long, check int, first int, length int, minimiser long")
             .join(again, "minimiser").groupBy("key", "check")
             .agg(F.collect_list(F.struct("first", "length", "minimiser")).alias("runs")))
-    packed = (keyed.select("key", "check", "text").join(runs, ["key", "check"])
-              .mapInArrow(_pack(window),
-                          "key long, check int, first int, minimiser long, packed binary")
-              .withColumn("print", F.xxhash64("packed")).checkpoint())
-    buckets = (packed.groupBy("minimiser", "packed", "print").agg(F.count("*").alias("n"))
+    # the next steps read all columns, so that one shuffle of the texts serves them and the last
+    repeating = keyed.join(runs, ["key", "check"])
+    buckets = (repeating.mapInArrow(_strings(window), "minimiser long, packed binary, n long")
                .repartition("minimiser").sortWithinPartitions("minimiser"))
     places = buckets.mapInArrow(_count_buckets(window),
                                 "minimiser long, print long, places array<int>")
-    repeats = (packed.select("key", "check", "first", "minimiser", "print")
+    repeats = (repeating.mapInArrow(_occurrences(window),
+                                    "key long, check int, first int, minimiser long, print long")
                .join(places, ["minimiser", "print"]).groupBy("key", "check")
                .agg(F.collect_list(F.struct("first", "places")).alias("repeats")))
     result = keyed.select(*keep).schema
