@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mdrecon.llm.tables import read_table
-from mdrecon.llm.words import groups, hash_words
+from mdrecon.llm.words import Words, groups, hash_words
 
 BUCKET_BITS = 17
 #: A passage is two neighbouring steps of so many words.
@@ -164,11 +164,13 @@ class Item:
     words: list[bytes]
     answer: list[bytes]
     given: bool  # whether the answer was given, not made up of the rarest words
+    buckets: list[int]
 
 
 @dataclass
 class Index:
-    """Items in the latent space. ``place[b]`` is the row of bucket b in ``space``, or -1."""
+    """Items in the latent space. ``place[b]`` is the row of bucket b in ``space``, or -1; the
+    rows are multiplied by the buckets' weights."""
 
     items: list[Item]
     weights: np.ndarray
@@ -212,15 +214,15 @@ def build_index(items: DataFrame, weights: np.ndarray, dimensions: int = DIMENSI
         answer = _plain_words((r["answer"] or "").encode())
         rare = sorted(set(words), key=lambda w: (-weights[_buckets(
             hash_words([w], True).hashes)[0]], w))[:RARE_WORDS]
-        found.append(Item(r["item_id"], words, answer or rare, bool(answer)))
+        found.append(Item(r["item_id"], words, answer or rare, bool(answer),
+                          _buckets(hash_words([text], True).hashes).tolist()))
         lengths.append(len(words))
     least = MIN_COSINE * np.sqrt(np.minimum(1, np.array(lengths) / (2 * STEP_WORDS)))
-    return Index(found, weights, place, space, vectors, least.astype(np.float32))
+    return Index(found, weights, place, space * weights[used, None], vectors, least.astype(np.float32))
 
 
-def candidates(texts: list[bytes], index: Index) -> Iterator[tuple[int, int, int, float, object]]:
-    """``(text, item, first word of the passage, cosine, words)`` of passages close to an item."""
-    words = hash_words(texts, plain=True)
+def candidates(words: Words, index: Index) -> Iterator[tuple[int, int, int, float]]:
+    """``(text, item, first word of the passage, cosine)`` of passages close to an item."""
     counts = np.diff(words.first)
     steps = -(-counts // STEP_WORDS)
     first_step = np.concatenate([[0], np.cumsum(steps)])
@@ -235,10 +237,9 @@ def candidates(texts: list[bytes], index: Index) -> Iterator[tuple[int, int, int
     sums = np.zeros((first_step[-1] + 1, index.space.shape[1]), dtype=np.float32)
     if len(at):
         starts = np.flatnonzero(np.diff(step[at], prepend=-1))
-        scaled = index.space[rows[at]] * index.weights[buckets[at], None]
-        sums[step[at][starts]] = np.add.reduceat(scaled, starts, axis=0)
+        sums[step[at][starts]] = np.add.reduceat(index.space[rows[at]], starts, axis=0)
     # a passage is a step and the next one of the same text
-    step_owner = np.repeat(np.arange(len(texts)), steps)
+    step_owner = np.repeat(np.arange(len(steps)), steps)
     pair = np.append(step_owner[1:] == step_owner[:-1], False)
     sums[:-1][pair] += sums[1:][pair]
     norms = norms + np.where(pair, np.append(norms[1:], 0), 0)
@@ -246,17 +247,22 @@ def candidates(texts: list[bytes], index: Index) -> Iterator[tuple[int, int, int
     for passage, item in zip(*np.nonzero(cosines >= index.least), strict=True):
         text = int(step_owner[passage])
         yield (text, int(item), int((passage - first_step[text]) * STEP_WORDS),
-               float(cosines[passage, item]), words)
+               float(cosines[passage, item]))
 
 
 def find_leaks(texts: list[bytes], index: Index) -> dict[tuple[int, int], tuple[float, float]]:
     """``(text, item) -> (share of the item's words found in order, cosine)`` of all leaks."""
     found: dict[tuple[int, int], tuple[float, float]] = {}
-    for text, k, start, cosine, words in candidates(texts, index):
+    words = hash_words(texts, plain=True)
+    buckets = _buckets(words.hashes)
+    for text, k, start, cosine in candidates(words, index):
         item = index.items[k]
         reach = len(item.words)
         low = max(words.first[text], words.first[text] + start - reach // 2)
         high = min(words.first[text + 1], words.first[text] + start + 2 * STEP_WORDS + reach // 2)
+        near = set(buckets[low:high].tolist())
+        if sum(b in near for b in item.buckets) < PARAPHRASE * reach:
+            continue  # the common subsequence can't be longer than that
         around = [words.buffer[a:b].lower() for a, b in
                   zip(words.starts[low:high].tolist(), words.ends[low:high].tolist(), strict=True)]
         share = common_subsequence(item.words, around) / reach
