@@ -1,4 +1,4 @@
-"""The small reconciliation sample: four materials, one of them never migrated and one with a
+"""A small migration worked out by hand: of five materials one was never migrated and one has a
 changed weight. Every report dataset must come out as below."""
 
 from __future__ import annotations
@@ -15,30 +15,33 @@ from mdrecon.plans import presets as P
 from mdrecon.plans.report import write_report
 from mdrecon.sources.tables import KNA1, MAKT, MARA, MARC, load_source, load_target
 
-# Sample materials, descriptions, plants and customers, made up for the test.
+# Materials, descriptions, plants and customers invented for this test.
 MARA_ROWS = [
-    ("1001", "FERT", "M", "1001", "EA", 12.5, "2024-01-10"),
-    ("1002", "HALB", "M", "1002", "KG", 3.2, "2024-01-11"),
-    ("1003", "ROH", "C", "2001", "KG", 8.5, "2024-01-12"),
+    ("700010", "FERT", "C", "31000", "PC", 40.0, "2025-05-02"),
+    ("700011", "ROH", "A", "32000", "KG", 0.75, "2025-05-02"),
+    ("700012", "VERP", "M", "33000", "PC", 0.12, "2025-05-05"),
+    ("700013", "HALB", "C", "31000", "KG", 18.25, "2025-05-06"),
 ]
 SRC_MARA_ROWS = [
-    ("1001", "FERT", "M", "1001", "EA", "12.5", "2024-01-10"),
-    ("1002", "HALB", "M", "1002", "KG", "3.20", "2024-01-11"),
-    ("1003", "ROH", "C", "2001", "KG", "8.00", "2024-01-12"),
-    ("1004", "HAWA", "M", "1001", "PC", "1.00", "2024-01-13"),
+    ("700010", "FERT", "C", "31000", "PC", "40", "2025-05-02"),
+    ("700011", "ROH", "A", "32000", "KG", "0.750", "2025-05-02"),
+    ("700012", "VERP", "M", "33000", "PC", ".12", "2025-05-05"),
+    ("700013", "HALB", "C", "31000", "KG", "18.52", "2025-05-06"),
+    ("700014", "HAWA", "A", "34000", "PC", "2.10", "2025-05-07"),
 ]
 MAKT_ROWS = [
-    ("1001", "E", "Pump housing assembly"),
-    ("1002", "E", "Drive shaft component"),
-    ("1003", "E", "Raw steel billet"),
+    ("700010", "E", "Garden bench, oak"),
+    ("700011", "E", "Wood glue"),
+    ("700012", "E", "Folding carton"),
+    ("700013", "E", "Bench frame"),
 ]
-SRC_MAKT_ROWS = MAKT_ROWS + [("1004", "E", "Trading part bracket")]
-MARC_ROWS = [("1001", "1000", "PD", "E"), ("1002", "1000", "PD", "E"),
-             ("1003", "1000", "VB", "F")]
+SRC_MAKT_ROWS = MAKT_ROWS + [("700014", "E", "Seat cushion")]
+MARC_ROWS = [(row[0], "2200", "PD", "E") for row in MARA_ROWS]
 KNA1_ROWS = [
-    ("5001", "Atlas Manufacturing", "US", "Chicago"),
-    ("5002", "Nord Industrie", "FR", "Lyon"),
-    ("5003", "Brasil Componentes", "BR", "Sao Paulo"),
+    ("810001", "Lindqvist Tradgard", "SE", "Uppsala"),
+    ("810002", "Casa Verde", "PT", "Porto"),
+    ("810003", "Holzmarkt Brenner", "AT", "Graz"),
+    ("810004", "Greenleaf Stores", "IE", "Cork"),
 ]
 
 
@@ -88,21 +91,21 @@ def test_checks_and_their_order(card):
         P.MTART_ALLOWED, P.NTGEW_POSITIVE, P.BESKZ_ALLOWED,
     ]
     by_name = {r.check_name: (r.total_records, r.failed_records, r.pass_rate_pct) for r in rows}
-    assert by_name[P.SOURCE_MARA_PRESENT] == (4, 1, 75.0)
-    assert by_name[P.NTGEW_MATCHES] == (3, 1, 66.7)
+    assert by_name[P.SOURCE_MARA_PRESENT] == (5, 1, 80.0)
+    assert by_name[P.NTGEW_MATCHES] == (4, 1, 75.0)
     others = {k: v for k, v in by_name.items()
               if k not in (P.SOURCE_MARA_PRESENT, P.NTGEW_MATCHES)}
-    assert set(others.values()) == {(3, 0, 100.0)}
+    assert set(others.values()) == {(4, 0, 100.0)}
 
 
 def test_dimensions_worst_first(card):
     dims = [tuple(r) for r in scoring.dimension_scores(card).collect()]
     assert dims == [
-        ("Consistency", 7, 2, 71.4),
-        ("Completeness", 12, 0, 100.0),
-        ("Referential Integrity", 6, 0, 100.0),
-        ("Uniqueness", 9, 0, 100.0),
-        ("Validity", 12, 0, 100.0),
+        ("Consistency", 9, 2, 77.8),
+        ("Completeness", 16, 0, 100.0),
+        ("Referential Integrity", 8, 0, 100.0),
+        ("Uniqueness", 12, 0, 100.0),
+        ("Validity", 16, 0, 100.0),
     ]
     bands = {r.dimension: r.band for r in scoring.quality_bands(scoring.dimension_scores(card))
              .collect()}
@@ -111,35 +114,35 @@ def test_dimensions_worst_first(card):
 
 
 def test_overall_and_kpis(sample, card):
-    assert scoring.overall_score(card).collect()[0][0] == 95.7
+    assert scoring.overall_score(card).collect()[0][0] == 96.7
     missing = R.missing_in_target(sample.src_mara, sample.mara, ["matnr"], ["matnr", "mtart"])
     mismatches = R.weight_differences(sample.src_mara, sample.mara)
-    kpi = scoring.kpi_summary(card, "2024-01-15 09:30 UTC", missing, mismatches).collect()[0]
-    assert tuple(kpi) == (95.7, "warn", 1, "bad", 1, "bad", 15, "2024-01-15 09:30 UTC")
+    kpi = scoring.kpi_summary(card, "2025-06-02 08:15 UTC", missing, mismatches).collect()[0]
+    assert tuple(kpi) == (96.7, "warn", 1, "bad", 1, "bad", 15, "2025-06-02 08:15 UTC")
 
 
 def test_defect_lists_and_row_counts(sample):
     missing = R.missing_in_target(sample.src_mara, sample.mara, ["matnr"], ["matnr", "mtart"])
-    assert [tuple(r) for r in missing.collect()] == [("1004", "HAWA")]
+    assert [tuple(r) for r in missing.collect()] == [("700014", "HAWA")]
     mismatches = R.weight_differences(sample.src_mara, sample.mara)
-    assert [tuple(r) for r in mismatches.collect()] == [("1003", "8.00", 8.5)]
+    assert [tuple(r) for r in mismatches.collect()] == [("700013", "18.52", 18.25)]
     counts = R.row_counts({"MARA": (sample.src_mara, sample.mara),
                            "MAKT": (sample.src_makt, sample.makt),
                            "KNA1": (sample.src_kna1, sample.kna1)})
     assert sorted(tuple(r) for r in counts.collect()) == [
-        ("KNA1", 3, 3), ("MAKT", 4, 3), ("MARA", 4, 3)
+        ("KNA1", 4, 4), ("MAKT", 5, 4), ("MARA", 5, 4)
     ]
 
 
 def test_report_written_and_rerun_replaces_it(spark, sample, scratch):
-    paths = write_report(sample, scratch, "2024-01-15 09:30 UTC")
+    paths = write_report(sample, scratch, "2025-06-02 08:15 UTC")
     assert set(paths.datasets) == {"missing", "mismatches", "checks", "dimensions", "overall",
                                    "rowcounts", "kpis"}
     kpis = spark.read.json(paths.datasets["kpis"]).collect()[0]
-    assert kpis.overall_quality_pct == 95.7 and kpis.checks_run == 15
-    again = write_report(sample, scratch, "2024-01-16 10:00 UTC")
+    assert kpis.overall_quality_pct == 96.7 and kpis.checks_run == 15
+    again = write_report(sample, scratch, "2025-06-03 07:40 UTC")
     rerun = spark.read.json(again.datasets["kpis"]).collect()
-    assert [r.generated_at for r in rerun] == ["2024-01-16 10:00 UTC"]
+    assert [r.generated_at for r in rerun] == ["2025-06-03 07:40 UTC"]
     for name, path in again.datasets.items():
         assert os.path.dirname(path) == scratch.rstrip("/")
     assert spark.read.json(again.datasets["checks"]).count() == 15
