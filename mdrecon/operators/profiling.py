@@ -30,9 +30,15 @@ def column_profile(df: DataFrame, table_name: str, text_columns: Sequence[str],
     shortest and longest text value in code points (text only)."""
     columns = list(text_columns) + list(numeric_columns)
     numeric = F.col("column_name").isin(list(numeric_columns)) if numeric_columns else F.lit(False)
+    for c in numeric_columns:  # adding zero makes -0.0 and 0.0 one value
+        df = df.withColumn(c, F.col(c) + F.lit(0.0))
     per_value = cells(df, columns).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("_n")
     )
+    # one cell that counts for nothing, so that the columns of an empty table are listed too
+    names = df.sparkSession.createDataFrame(
+        [(c, None, 0) for c in columns], "column_name string, value string, _n long")
+    per_value = per_value.unionByName(names)
     length = F.length("value")
     return per_value.groupBy("column_name").agg(
         F.lit(table_name).alias("table_name"),

@@ -41,11 +41,28 @@ def distinct_keys(df: DataFrame, keys: Sequence[str], as_names: Sequence[str] |
     )
 
 
+def present_keys(df: DataFrame, keys: Sequence[str], as_names: Sequence[str] | None = None
+                 ) -> DataFrame:
+    """Non-NULL keys of ``df``, repeats included, for anti joins. Without an aggregate between
+    shuffle and join, adaptive execution can split a skewed partition of the other side."""
+    names = list(as_names or keys)
+    return df.select(*[F.col(k).alias(n) for k, n in zip(keys, names)]).where(
+        _all_not_null(names))
+
+
+#: Copies that :func:`repeat_rows` makes of a row at a time.
+REPEAT_CHUNK = 10_000
+
+
 def repeat_rows(df: DataFrame, count: Column) -> DataFrame:
-    """Each row ``count`` times (a multiset expansion of pre-aggregated rows)."""
-    return df.withColumn("_rep", F.explode(F.array_repeat(F.lit(0), count.cast("int")))).drop(
-        "_rep"
-    )
+    """Each row ``count`` times (a multiset expansion of pre-aggregated rows). Counts are 64-bit,
+    and a row is copied in chunks, so that no array of all its copies is ever built."""
+    chunks = F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(REPEAT_CHUNK).cast("long"))
+    copies = F.least(F.col("_copies") - F.col("_from"), F.lit(REPEAT_CHUNK)).cast("int")
+    return (df.withColumn("_copies", count.cast("long")).where(F.col("_copies") > 0)
+            .withColumn("_from", F.explode(chunks))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
+            .drop("_copies", "_from", "_copy"))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -65,8 +82,10 @@ def missing_in_target(
     One direction only: rows that exist only in the target are not listed.
     """
     keys = list(keys)
-    present = distinct_keys(target, target_keys or keys, keys)
-    return source.join(present, keys, "left_anti").select(*columns)
+    present = present_keys(target, target_keys or keys, keys)
+    missing = source.where(_all_not_null(keys)).join(present, keys, "left_anti").select(*columns)
+    # rows with a NULL key match nothing; joining them would gather them all in one partition
+    return missing.unionByName(source.where(~_all_not_null(keys)).select(*columns))
 
 
 def key_presence(
@@ -188,7 +207,7 @@ def weight_differences(
     if mode == "strict":
         differs = s != t
     elif mode == "tolerance":
-        differs = F.abs(s - t) > F.lit(float(tolerance))
+        differs = (s != t) & (F.abs(s - t) > F.lit(float(tolerance)))  # infinities may agree
     elif mode == "null_safe":
         differs = ~s.eqNullSafe(t)
     else:

@@ -19,10 +19,8 @@ THETA_LG_K = 16
 
 
 def key_token(keys: Sequence[str], nulls_as_values: bool = False) -> Column:
-    """A sketchable value for a possibly composite key: the text itself for one key, else a
-    64-bit hash of the parts. With ``nulls_as_values`` a NULL part is a value of its own."""
-    if len(keys) == 1 and not nulls_as_values:
-        return F.col(keys[0]).cast("string")
+    """A sketchable value for a possibly composite key: a 64-bit hash of its parts, since
+    sketches pass over empty text. With ``nulls_as_values`` a NULL part is a value of its own."""
     parts: list[Column] = []
     for k in keys:
         if nulls_as_values:
@@ -67,8 +65,10 @@ def key_overlap_estimate(source: DataFrame, target: DataFrame, key: str,
                          lg_k: int = THETA_LG_K) -> DataFrame:
     """Theta-sketch estimates of |S|, |T|, |S and T| and |S minus T| for the distinct non-NULL
     keys of two tables, from one sketch per table."""
-    s = source.where(F.col(key).isNotNull()).agg(F.theta_sketch_agg(key, lg_k).alias("_s"))
-    t = target.where(F.col(key).isNotNull()).agg(F.theta_sketch_agg(key, lg_k).alias("_t"))
+    s = source.where(F.col(key).isNotNull()).agg(
+        F.theta_sketch_agg(key_token([key]), lg_k).alias("_s"))
+    t = target.where(F.col(key).isNotNull()).agg(
+        F.theta_sketch_agg(key_token([key]), lg_k).alias("_t"))
     both = s.crossJoin(t)
     est = both.select(
         F.theta_sketch_estimate("_s").cast("double").alias("source_keys"),

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mdrecon.functions.dates import is_valid_iso_date
+from mdrecon.functions.text import is_blank
 from mdrecon.operators import profiling as Pr
-from mdrecon.operators.reconcile import distinct_keys
+from mdrecon.operators.reconcile import distinct_keys, missing_in_target
 from mdrecon.plans import presets as P
 from mdrecon.plans.suite import TYPED_MARA_SQL
 from mdrecon.sources.tables import KNA1, MAKT, MARA, MARC, TARGET_SPECS, MigrationTables
@@ -277,7 +278,6 @@ def failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The individual failing records behind each row-level and key-lookup preset check, so
     each counted defect traces to its key. One row per failing row per check."""
     t = MigrationTables(spark, data_dir)
-    mara_keys = distinct_keys(t.mara, ["matnr"])
     row_level = _union(
         [
             Pr.failing_row_keys(t.mara, [P.Q_MTART_NOT_NULL, P.Q_MEINS_NOT_NULL,
@@ -291,10 +291,11 @@ def failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def orphans(df: DataFrame, check: str, table: str, key2) -> DataFrame:
-        return df.join(mara_keys, "matnr", "left_anti").select(
-            F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
-            F.col("matnr").alias("key1"), key2.cast("string").alias("key2"),
-        )
+        labelled = df.select("matnr", F.lit(check).alias("check_name"),
+                             F.lit(table).alias("table_name"), F.col("matnr").alias("key1"),
+                             key2.cast("string").alias("key2"))
+        return missing_in_target(labelled, t.mara, ["matnr"],
+                                 ["check_name", "table_name", "key1", "key2"])
 
     lookups = _union(
         [
@@ -330,3 +331,55 @@ UNION ALL SELECT 'MARC.MATNR exists in MARA', 'MARC', matnr, werks FROM marc c
 UNION ALL SELECT 'Source MARA rows present in target', 'MARA', matnr, NULL FROM src_mara s
   WHERE NOT EXISTS (SELECT 1 FROM mara a WHERE a.matnr = s.matnr)
 """
+
+
+REQUIRED_LANGUAGES = ("E", "D")
+
+
+def makt_language_gaps(spark: SparkSession, data_dir: str,
+                       languages: tuple[str, ...] = REQUIRED_LANGUAGES) -> DataFrame:
+    """Target materials without a filled description in a required language, with the number of
+    blank description rows they have in it."""
+    t = MigrationTables(spark, data_dir)
+    wanted = distinct_keys(t.mara, ["matnr"]).withColumn(
+        "spras", F.explode(F.array(*map(F.lit, languages))))
+    described = t.makt.where(F.col("spras").isin(*languages)).groupBy("matnr", "spras").agg(
+        F.count_if(~is_blank("maktx")).alias("filled"), F.count("*").alias("described_rows"))
+    return (wanted.join(described, ["matnr", "spras"], "left")
+            .where(F.coalesce("filled", F.lit(0)) == 0)
+            .select("matnr", "spras", F.coalesce("described_rows", F.lit(0)).alias("blank_rows")))
+
+
+MAKT_LANGUAGE_GAPS_SQL = """
+SELECT m.matnr, l.spras, count(d.spras) AS blank_rows
+FROM (SELECT DISTINCT matnr FROM mara WHERE matnr IS NOT NULL) m
+CROSS JOIN (VALUES ('E'), ('D')) l(spras)
+LEFT JOIN makt d ON d.matnr = m.matnr AND d.spras = l.spras
+GROUP BY m.matnr, l.spras
+HAVING count(*) FILTER (trim(d.maktx, ' ') <> '') = 0
+"""
+
+SKEW_SHARE = 0.05
+
+
+def marc_plant_skew_report(spark: SparkSession, data_dir: str, share: float = SKEW_SHARE
+                           ) -> DataFrame:
+    """Rows, row share and distinct materials of each plant, flagging plants whose share of the
+    plant data would skew a join."""
+    # one row per plant and material before the shuffle by plant, so a large plant stays light
+    marc = MigrationTables(spark, data_dir).marc.groupBy("werks", "matnr").agg(
+        F.count("*").alias("n"))
+    plants = marc.groupBy("werks").agg(F.sum("n").alias("marc_rows"),
+                                       F.count("matnr").alias("materials"))
+    total = plants.agg(F.sum("marc_rows").alias("total"))
+    return plants.crossJoin(total).select(
+        "werks", "marc_rows", (F.col("marc_rows") / F.col("total")).alias("row_share"),
+        "materials", (F.col("marc_rows") >= F.col("total") * share).alias("is_skewed"))
+
+
+MARC_PLANT_SKEW_REPORT_SQL = """
+SELECT werks, count(*) AS marc_rows, count(*) / (SELECT count(*) FROM marc) AS row_share,
+       count(DISTINCT matnr) AS materials,
+       count(*) >= 0.05 * (SELECT count(*) FROM marc) AS is_skewed
+FROM marc GROUP BY werks
+"""

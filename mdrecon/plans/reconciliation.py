@@ -214,3 +214,15 @@ tgt AS (SELECT DISTINCT matnr FROM mara WHERE matnr IS NOT NULL)
 SELECT DISTINCT c.matnr AS source_matnr, t.matnr AS target_matnr
 FROM cand c JOIN tgt t ON {_normal_form_sql('c.matnr')} = {_normal_form_sql('t.matnr')}
 """
+
+
+def reverse_kna1_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target customers that no extract wave of the source has delivered."""
+    t = MigrationTables(spark, data_dir)
+    return R.missing_in_target(t.kna1, t.src_kna1, ["kunnr"], ["kunnr", "name1"])
+
+
+REVERSE_KNA1_PRESENCE_SQL = """
+SELECT t.kunnr, t.name1 FROM kna1 t
+WHERE NOT EXISTS (SELECT 1 FROM src_kna1 s WHERE s.kunnr = t.kunnr)
+"""

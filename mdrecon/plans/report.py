@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mdrecon.functions.numbers import NUMBER_PREFIX, nan_to_null
+from mdrecon.functions.numbers import nan_to_null
 from mdrecon.functions.text import is_blank
 from mdrecon.operators import reconcile as R
 from mdrecon.operators import scoring
@@ -22,7 +22,7 @@ from mdrecon.plans import presets as P
 from mdrecon.plans.suite import CHECK_PASS_RATES_SQL, DIMENSION_SCORES_SQL
 from mdrecon.session import new_run_dir
 from mdrecon.sources import sinks
-from mdrecon.sources.tables import MARA, MigrationTables
+from mdrecon.sources.tables import MARA, SOURCE_NAMES, TARGET_SPECS, MigrationTables
 
 REPORT_DATASETS = ("missing", "mismatches", "checks", "dimensions", "overall", "rowcounts",
                    "kpis")
@@ -50,10 +50,17 @@ def run_timestamp() -> str:
 # ---------------------------------------------------------------------------------------------
 
 
+def _published(tables: MigrationTables, names) -> dict[str, DataFrame]:
+    loaded = {name: getattr(tables, name) for name in names}
+    for name, df in loaded.items():
+        df.createOrReplaceTempView(name.upper())
+    return loaded
+
+
 def load_target_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The material master as loaded under its declared types (NaN weights as NULL); the other
-    target tables load the same way through :class:`MigrationTables`."""
-    return MigrationTables(spark, data_dir).mara
+    """Load the four target tables under their declared types (NaN weights as NULL), publish them
+    as the views MARA, MAKT, MARC and KNA1, and return the material master."""
+    return _published(MigrationTables(spark, data_dir), TARGET_SPECS)["mara"]
 
 
 LOAD_TARGET_TABLES_SQL = (
@@ -63,8 +70,10 @@ LOAD_TARGET_TABLES_SQL = (
 
 
 def stage_source_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The material extract staged as text exactly as delivered, with wave and extract time."""
-    return MigrationTables(spark, data_dir).src_mara
+    """Stage the four source extracts as text exactly as delivered, with wave and extract time,
+    publish them as the views SRC_MARA, SRC_MAKT, SRC_MARC and SRC_KNA1, and return the material
+    extract."""
+    return _published(MigrationTables(spark, data_dir), SOURCE_NAMES.values())["src_mara"]
 
 
 STAGE_SOURCE_EXTRACTS_SQL = (
@@ -162,60 +171,28 @@ EXPORT_REPORT_SQL = DIMENSION_SCORES_SQL
 # The SQL flow
 # ---------------------------------------------------------------------------------------------
 
-# Spark SQL statements of the scripted flow, over the refreshed tables registered as views.
-# The lenient number reading of a weight text is spelled out where the weights are compared.
-_WEIGHT_SQL = (
-    "CASE WHEN regexp_extract(s.NTGEW, '{p}', 1) = '' THEN 0.0 "
-    "ELSE try_cast(regexp_extract(s.NTGEW, '{p}', 1) AS DOUBLE) END"
-)
-SQL_FLOW_STATEMENTS = {
-    "missing": """
-        SELECT s.MATNR AS matnr, s.MTART AS mtart FROM SRC_MARA s
-        LEFT ANTI JOIN MARA t ON s.MATNR = t.MATNR""",
-    "mismatches": """
-        SELECT s.MATNR AS matnr, s.NTGEW AS source_weight, t.NTGEW AS target_weight
-        FROM SRC_MARA s JOIN MARA t ON s.MATNR = t.MATNR
-        WHERE ({weight}) <> t.NTGEW""",
-    "rowcounts": """
-        SELECT 'MARA' AS table_name, s.n AS source_count, t.n AS target_count
-        FROM (SELECT count(*) AS n FROM SRC_MARA) s CROSS JOIN (SELECT count(*) AS n FROM MARA) t""",
-    "checks": """
-        SELECT dimension, check_name, table_name, total_records, failed_records,
-               round(100.0D * (total_records - failed_records) / nullif(total_records, 0), 1)
-                 AS pass_rate_pct
-        FROM DQ_SCORECARD ORDER BY dimension, check_name""",
-    "dimensions": """
-        SELECT dimension, sum(total_records) AS total_records,
-               sum(failed_records) AS failed_records,
-               round(100.0D * (sum(total_records) - sum(failed_records))
-                     / nullif(sum(total_records), 0), 1) AS pass_rate_pct
-        FROM DQ_SCORECARD GROUP BY dimension ORDER BY pass_rate_pct ASC NULLS FIRST, dimension""",
-    "overall": """
-        SELECT round(100.0D * (sum(total_records) - sum(failed_records))
-                     / nullif(sum(total_records), 0), 1) AS overall_quality_pct
-        FROM DQ_SCORECARD""",
-}
-
-
 def reconciliation_sql_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
                            ) -> DataFrame:
     """The scripted SQL flow: recreate the target and staging tables, register them as views,
-    publish the scorecard as ``DQ_SCORECARD``, run the reconciliation and rollup statements
-    (their results are written under ``out_dir/results``) and return every check with its pass
-    rate, ordered by dimension and check name."""
+    store the scorecard and publish it as ``DQ_SCORECARD``, write both defect lists, the row
+    counts and the rollups under ``out_dir/results``, and return every check with its pass rate,
+    ordered by dimension and check name."""
     out_dir = (out_dir or new_run_dir(spark, "sql-run")).rstrip("/")
     paths = refresh_all(MigrationTables(spark, data_dir), f"{out_dir}/tables")
     stored = {n: spark.read.parquet(p) for n, p in paths.items()}
     for name, df in stored.items():
         df.createOrReplaceTempView(name.upper())
-    scoring.publish_scorecard(run_checks(P.PRESET_CHECKS, stored))
-    weight = _WEIGHT_SQL.format(p=NUMBER_PREFIX.replace("\\", "\\\\"))
-    results = {
-        name: spark.sql(sql.format(weight=weight)) for name, sql in SQL_FLOW_STATEMENTS.items()
-    }
-    sinks.export_report({k: v for k, v in results.items() if k != "checks"},
-                        f"{out_dir}/results", "parquet")
-    return results["checks"]
+    card_path = sinks.refresh_table(run_checks(P.PRESET_CHECKS, stored), f"{out_dir}/scorecard")
+    card = scoring.publish_scorecard(spark.read.parquet(card_path))
+    sinks.export_report({
+        "missing": R.missing_in_target(stored["src_mara"], stored["mara"], ["matnr"],
+                                       ["matnr", "mtart"]),
+        "mismatches": R.weight_differences(stored["src_mara"], stored["mara"]),
+        "rowcounts": R.row_counts({"MARA": (stored["src_mara"], stored["mara"])}),
+        "dimensions": scoring.dimension_scores(card),
+        "overall": scoring.overall_score(card),
+    }, f"{out_dir}/results", "parquet")
+    return scoring.check_pass_rates(card)
 
 
 RECONCILIATION_SQL_RUN_SQL = CHECK_PASS_RATES_SQL
@@ -236,11 +213,11 @@ def quarantine_reasons(mara: DataFrame) -> DataFrame:
         .where(F.col("_n") > 1)
         .select("matnr", F.lit(True).alias("_repeated"))
     )
-    null_keys = mara.agg(F.count_if(F.col("matnr").isNull()).alias("_null_keys"))
-    flagged = mara.join(repeated, "matnr", "left").crossJoin(null_keys)
-    repeated_key = F.when(F.col("matnr").isNull(), F.col("_null_keys") > 1).otherwise(
-        F.col("_repeated").isNotNull()
-    )
+    # rows without a key go around the join, which would gather them in one partition
+    without_key = mara.where(F.col("matnr").isNull())
+    flagged = mara.where(F.col("matnr").isNotNull()).join(repeated, "matnr", "left").unionByName(
+        without_key.crossJoin(without_key.agg((F.count("*") > 1).alias("_repeated"))))
+    repeated_key = F.coalesce("_repeated", F.lit(False))
     weight = nan_to_null("ntgew")
     reasons = reasons_column([
         (P.MTART_NOT_NULL, is_blank("mtart")),
@@ -255,15 +232,14 @@ def quarantine_reasons(mara: DataFrame) -> DataFrame:
 def quarantine_target_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None
                            ) -> DataFrame:
     """Split the material master into clean rows and quarantined rows tagged with the checks
-    they fail. Both tables come from one partitioned write (``kind=clean`` and
-    ``kind=quarantined`` under ``out_dir``), so clean plus quarantined rows are exactly the
-    material master. Returns the quarantined rows as written."""
+    they fail, written as the tables ``clean`` and ``quarantined`` under ``out_dir``. Together they
+    hold exactly the rows of the material master. Returns the quarantined rows as written."""
     out_dir = (out_dir or new_run_dir(spark, "quarantine")).rstrip("/")
-    tagged = quarantine_reasons(MigrationTables(spark, data_dir).mara).withColumn(
-        "kind", F.when(F.size("reasons") > 0, "quarantined").otherwise("clean")
-    )
-    tagged.write.mode("overwrite").partitionBy("kind").parquet(out_dir)
-    return spark.read.parquet(f"{out_dir}/kind=quarantined").select(
+    tagged = quarantine_reasons(MigrationTables(spark, data_dir).mara)
+    bad = F.size("reasons") > 0
+    sinks.refresh_table(tagged.where(~bad).drop("reasons"), f"{out_dir}/clean")
+    path = sinks.refresh_table(tagged.where(bad), f"{out_dir}/quarantined")
+    return spark.read.schema(tagged.schema).parquet(path).select(
         "matnr", "mtart", "meins", "ntgew", "reasons"
     )
 

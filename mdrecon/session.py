@@ -38,19 +38,26 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/mdrecon/{job}-{uuid.uuid4().hex}"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
-    """A session with the settings these jobs are written for: AQE with skew-join splitting,
-    UTC session time and no web UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, **conf
+                  ) -> SparkSession:
+    """A session with the settings these jobs are written for: AQE with skew-join splitting, UTC
+    session time, streaming state on disk (RocksDB) and no web UI. ``shuffle_partitions`` defaults
+    to 8 on a local master and to the cluster's own setting elsewhere."""
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
     builder = (
         SparkSession.builder.master(master)
         .appName("mdrecon")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

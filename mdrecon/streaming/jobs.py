@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mdrecon.functions.numbers import as_number, nan_to_null
 from mdrecon.operators.checks import pair_stats
-from mdrecon.operators.reconcile import distinct_keys
+from mdrecon.operators.reconcile import present_keys
 from mdrecon.plans import presets as P
 from mdrecon.plans.extracts import MARA_FIELDS, SOURCE_LATEST_SNAPSHOT_SQL
 from mdrecon.plans.suite import TYPED_MARA_SQL, as_number_sql
@@ -45,7 +45,7 @@ def run_missing_in_target(spark: SparkSession, extract_path: str, target: DataFr
     Parquet sink; late rows are kept. Returns the sink's committed contents."""
     sink, checkpoint = _folders(out_dir)
     stream = S.read_extract_stream(spark, extract_path, MARA)
-    missing = stream.join(distinct_keys(target, ["matnr"]), "matnr", "left_anti").select(
+    missing = stream.join(present_keys(target, ["matnr"]), "matnr", "left_anti").select(
         *MISSING_COLUMNS
     )
     S.run_available(S.start_file_sink(missing, sink, checkpoint))
