@@ -101,7 +101,7 @@ def fit_quality(texts: Sequence[bytes], labels: Sequence[int], prior: float,
     for text in texts:  # distinct buckets with their share of the text
         ids, counts = np.unique(np.concatenate([b for b, _ in features([text])]),
                                 return_counts=True)
-        rows.append((ids, (counts / max(counts.sum(), 1)).astype(np.float32)))
+        rows.append((ids.astype(np.int32), (counts / max(counts.sum(), 1)).astype(np.float32)))
     vectors = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32)
     layer = rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32)
     bias = np.zeros(2, dtype=np.float32)
