@@ -8,7 +8,3 @@ from pyspark.sql import functions as F
 
 def as_col(column) -> Column:
     return column if isinstance(column, Column) else F.col(column)
-
-
-def null_of(type_name: str) -> Column:
-    return F.lit(None).cast(type_name)
