@@ -14,13 +14,13 @@ import argparse
 import inspect
 import sys
 
-from mdrecon.plans import customers, estimates, extracts, profiling, reconciliation, report
-from mdrecon.plans import suite, weights
+from mdrecon.plans import custom_suite, customers, cutover, estimates, extracts, profiling
+from mdrecon.plans import reconciliation, report, suggestions, suite, trends, weights
 from mdrecon.session import build_session
 from mdrecon.streaming import jobs as streaming
 
 MODULES = (suite, reconciliation, profiling, extracts, estimates, customers, weights, report,
-           streaming)
+           cutover, custom_suite, suggestions, trends, streaming)
 
 
 def available_jobs() -> dict:

@@ -47,3 +47,11 @@ def quality_band(rate) -> Column:
     """
     r = as_col(rate)
     return F.when(r >= 99, "ok").when(r >= 90, "warn").otherwise("bad")
+
+
+def strict_number(column) -> Column:
+    """Text as a 64-bit float if, U+0020 at both ends aside, it is one number and nothing else;
+    NULL otherwise (``'12,5'``, ``'4.2 KG'``, ``''``)."""
+    text = F.trim(as_col(column))
+    whole = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
+    return F.when(text.rlike(whole), text.try_cast("double"))

@@ -47,6 +47,19 @@ def overall_score(scorecard: DataFrame) -> DataFrame:
     return _rollup(scorecard).select(F.col("pass_rate_pct").alias("overall_quality_pct"))
 
 
+def all_levels(scorecard: DataFrame) -> DataFrame:
+    """Every check, every dimension and the whole suite with their rates, from one pass over the
+    scorecard. ``level`` is ``check``, ``dimension`` or ``overall``; labels above it are NULL."""
+    labels = [F.col(c) for c in ("dimension", "check_name", "table_name")]
+    level = F.when(F.grouping_id() == 0, "check").when(F.grouping("dimension") == 0, "dimension")
+    return scorecard.groupingSets([labels, labels[:1], []], *labels).agg(
+        level.otherwise("overall").alias("level"),
+        F.sum("total_records").alias("total_records"),
+        F.sum("failed_records").alias("failed_records"),
+    ).select("level", "dimension", "check_name", "table_name", "total_records", "failed_records",
+             pass_rate("total_records", "failed_records").alias("pass_rate_pct"))
+
+
 def quality_bands(df: DataFrame, rate_column: str = "pass_rate_pct") -> DataFrame:
     """Add ``band`` (ok / warn / bad) for a rounded rate column."""
     return df.withColumn("band", quality_band(rate_column))

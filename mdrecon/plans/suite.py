@@ -327,70 +327,71 @@ MARA_NTGEW_MATCHES_SOURCE_SQL = _one_preset_sql(P.NTGEW_MATCHES)
 # ---------------------------------------------------------------------------------------------
 
 
-def not_blank_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completeness kind on the customer city."""
-    check = NotBlank(P.COMPLETENESS, "KNA1.ORT01 not null", "KNA1", "kna1", column="ort01")
-    return _single(spark, data_dir, check)
-
-
 # Allowed industry sectors for the in-domain example.
 INDUSTRY_SECTORS = ("M", "C", "A")
 
+ORT01_NOT_NULL = NotBlank(P.COMPLETENESS, "KNA1.ORT01 not null", "KNA1", "kna1", column="ort01")
+MBRSH_ALLOWED = InDomain(P.VALIDITY, "MARA.MBRSH in (M,C,A)", "MARA", "mara", column="mbrsh",
+                         values=INDUSTRY_SECTORS)
+NTGEW_ABOVE_ZERO = Positive(P.VALIDITY, "MARA.NTGEW > 0", "MARA", "mara", column="ntgew")
+SOURCE_MATNR_LENGTH = TrimmedLength(P.VALIDITY, "SRC_MARA.MATNR is 18 characters", "SRC_MARA",
+                                    "src_mara", column="matnr", length=18)
+MARC_KEY_UNIQUE = UniqueKey(P.UNIQUENESS, "MARC (MATNR,WERKS) unique", "MARC", "marc",
+                            keys=("matnr", "werks"))
+WERKS_IN_PLANTS = References(P.REFERENTIAL, "MARC.WERKS exists in T001W", "MARC", "marc",
+                             keys=("werks",), parent="t001w")
+SOURCE_KNA1_PRESENT = PresentInTarget(P.CONSISTENCY, "Source KNA1 rows present in target", "KNA1",
+                                      "src_kna1", keys=("kunnr",), target="kna1")
+LAND1_MATCHES = MatchesSource(P.CONSISTENCY, "KNA1.LAND1 matches source", "KNA1", "src_kna1",
+                              keys=("kunnr",), target="kna1", column="land1")
+MBRSH_ONE_CHARACTER = CustomCheck(P.VALIDITY, "MARA.MBRSH is one character", "MARA", "mara",
+                                  fails_when="mbrsh IS NOT NULL AND char_length(mbrsh) <> 1")
+
+
+def not_blank_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness kind on the customer city."""
+    return _single(spark, data_dir, ORT01_NOT_NULL)
+
 
 def in_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity kind on the industry sector."""
-    check = InDomain(P.VALIDITY, "MARA.MBRSH in (M,C,A)", "MARA", "mara", column="mbrsh",
-                     values=INDUSTRY_SECTORS)
-    return _single(spark, data_dir, check)
+    return _single(spark, data_dir, MBRSH_ALLOWED)
 
 
 def positive_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity kind: missing, zero or negative net weights."""
-    check = Positive(P.VALIDITY, "MARA.NTGEW > 0", "MARA", "mara", column="ntgew")
-    return _single(spark, data_dir, check)
+    return _single(spark, data_dir, NTGEW_ABOVE_ZERO)
 
 
 def trimmed_length_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity kind: source material numbers that are not 18 characters after trimming."""
-    check = TrimmedLength(P.VALIDITY, "SRC_MARA.MATNR is 18 characters", "SRC_MARA",
-                          "src_mara", column="matnr", length=18)
-    return _single(spark, data_dir, check)
+    return _single(spark, data_dir, SOURCE_MATNR_LENGTH)
 
 
 def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uniqueness kind on the material-plant key."""
-    check = UniqueKey(P.UNIQUENESS, "MARC (MATNR,WERKS) unique", "MARC", "marc",
-                      keys=("matnr", "werks"))
-    return _single(spark, data_dir, check)
+    return _single(spark, data_dir, MARC_KEY_UNIQUE)
 
 
 def references_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referential kind: plant rows against the plant list."""
     tables = MigrationTables(spark, data_dir)
-    check = References(P.REFERENTIAL, "MARC.WERKS exists in T001W", "MARC", "marc",
-                       keys=("werks",), parent="t001w")
-    return run_checks([check], {"marc": tables.marc, "t001w": tables.t001w})
+    return run_checks([WERKS_IN_PLANTS], {"marc": tables.marc, "t001w": tables.t001w})
 
 
 def present_in_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consistency kind: source customers absent from the target."""
-    check = PresentInTarget(P.CONSISTENCY, "Source KNA1 rows present in target", "KNA1",
-                            "src_kna1", keys=("kunnr",), target="kna1")
-    return _single(spark, data_dir, check)
+    return _single(spark, data_dir, SOURCE_KNA1_PRESENT)
 
 
 def matches_source_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consistency kind: matched customer pairs whose country differs."""
-    check = MatchesSource(P.CONSISTENCY, "KNA1.LAND1 matches source", "KNA1", "src_kna1",
-                          keys=("kunnr",), target="kna1", column="land1")
-    return _single(spark, data_dir, check)
+    return _single(spark, data_dir, LAND1_MATCHES)
 
 
 def custom_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """User-defined check: industry sector present but not one character long."""
-    check = CustomCheck(P.VALIDITY, "MARA.MBRSH is one character", "MARA", "mara",
-                        fails_when="mbrsh IS NOT NULL AND char_length(mbrsh) <> 1")
-    return _single(spark, data_dir, check)
+    return _single(spark, data_dir, MBRSH_ONE_CHARACTER)
 
 
 NOT_BLANK_CHECK_SQL = """

@@ -5,11 +5,13 @@ from __future__ import annotations
 
 import pytest
 
-from mdrecon.plans import customers, extracts, profiling, reconciliation, report, suite, weights
+from mdrecon.plans import custom_suite, customers, cutover, extracts, profiling, reconciliation
+from mdrecon.plans import report, suggestions, suite, weights
 from mdrecon.streaming import jobs as streaming
 from sqlcheck import assert_matches_sql
 
-MODULES = [suite, reconciliation, profiling, extracts, customers, weights, report, streaming]
+MODULES = [suite, reconciliation, profiling, extracts, customers, weights, report, cutover,
+           custom_suite, suggestions, streaming]
 
 
 def _jobs_with_sql():
