@@ -4,31 +4,39 @@ An extract location is a folder where waves land as Parquet files (or a single P
 Every stream keeps its progress in a checkpoint folder, so a stopped or failed query resumes
 after the last committed micro-batch: nothing is skipped and nothing is counted twice.
 
-Sinks are exactly-once in one of two ways:
+Sinks are exactly-once in one of three ways:
 
 * the Parquet file sink, whose metadata log lists only committed files;
-* ``foreachBatch`` writing each micro-batch to a folder named after its batch id with
-  ``overwrite``, so a micro-batch replayed after a failure replaces its own earlier attempt.
-
-Readers of the second kind combine the per-batch folders with an order-independent aggregate.
+* ``foreachBatch`` writing partitions that carry the micro-batch's number, so a micro-batch
+  replayed after a failure replaces its own earlier attempt. Readers combine the partitions with an
+  order-independent aggregate.
+* ``foreachBatch`` merging each micro-batch into a snapshot table; merging the same rows again
+  changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mdrecon.operators.extracts import latest_rows
 from mdrecon.sources.tables import TableSpec, load_source
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath)
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
@@ -60,24 +68,59 @@ def run_available(query: StreamingQuery) -> None:
         raise error
 
 
-def per_batch_writer(folder: str, transform: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function writing ``transform(batch)`` to ``folder/batch=<id>``,
-    replacing any earlier attempt of the same micro-batch."""
-    base = folder.rstrip("/")
+def per_batch_writer(folder: str, transform: Callable[[DataFrame], DataFrame],
+                     by: Sequence[str] = ()):
+    """A ``foreachBatch`` function writing ``transform(batch)`` to partitions of ``folder``: one for
+    each value of the columns ``by``, and in it one for the micro-batch. Partitions of an earlier
+    attempt of the same micro-batch are replaced."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+        (transform(batch).withColumn("micro_batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*by, "micro_batch").parquet(folder))
 
     return write
 
 
 def read_per_batch(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All micro-batch outputs written by :func:`per_batch_writer` (empty if none yet)."""
+    """Everything that micro-batches wrote to ``folder`` so far (empty if nothing yet)."""
     if not _is_directory(spark, folder):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folder)
 
 
+def snapshot_writer(folder: str, schema: str, key: str, latest: Callable[[DataFrame], DataFrame],
+                    buckets: int = 64):
+    """A ``foreachBatch`` function merging rows into the table ``folder/snapshot``, which holds
+    ``latest`` of all rows so far: one row per ``key``. ``schema`` names the columns.
+
+    The table is split into ``buckets`` by the key's hash, and only buckets that a micro-batch
+    touches are rewritten. Merged buckets are first written beside the table, then put into it. If
+    the run stops in between, the replayed micro-batch finds them there, so no bucket is lost."""
+    bucket = F.pmod(F.hash(key), F.lit(buckets)).alias("bucket")
+    schema = f"{schema}, bucket int"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        merged = f"{folder}/merged/{batch_id}"
+        replayed = _exists(spark, f"{merged}/_SUCCESS")
+        if not replayed:
+            new = latest(batch)
+            touched = [r["bucket"] for r in new.select(bucket).distinct().collect()]
+            old = read_per_batch(spark, f"{folder}/snapshot", schema).where(
+                F.col("bucket").isin(touched)).drop("bucket")
+            (latest(old.unionByName(new)).select("*", bucket).repartition("bucket")
+             .write.mode("overwrite").parquet(merged))
+        (spark.read.schema(schema).parquet(merged).repartition("bucket")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(f"{folder}/snapshot"))
+        if not replayed:  # made just now, and no longer needed
+            fs, path = _file_system(spark, merged)
+            fs.delete(path, True)
+
+    return write
+
+
 def start_file_sink(df: DataFrame, sink: str, checkpoint: str, output_mode: str = "append"
                     ) -> StreamingQuery:
     """Append a stream to a Parquet file sink and run it over the available input."""
@@ -103,13 +146,6 @@ def start_batches(df: DataFrame, write, checkpoint: str, output_mode: str = "app
     )
 
 
-def latest_versions_stream(stream: DataFrame, key: str, newest_by, ties_by) -> DataFrame:
-    """Streaming latest version per key: a stateful aggregate whose state holds the current
-    winner of every key; in update mode each micro-batch emits the keys whose winner
-    changed."""
-    return latest_rows(stream, key, newest_by, ties_by)
-
-
 def unique_rows_stream(stream: DataFrame) -> DataFrame:
     """Exact duplicate rows dropped; every row ever seen is remembered in the state store."""
     return stream.dropDuplicates()

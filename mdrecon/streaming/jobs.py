@@ -2,7 +2,8 @@
 
 ``run_*`` functions take explicit locations (extract path, target data, output folder) and can
 be called repeatedly with the same output folder: each call processes only what arrived since
-the last committed micro-batch. The ``(spark, data_dir)`` jobs run them once over a data folder
+the last committed micro-batch. ``max_files_per_trigger`` sets how many files a micro-batch takes;
+with one file per wave, 1 commits every wave by itself. The ``(spark, data_dir)`` jobs run them once over a data folder
 into a fresh run folder and return the final result read back from the sink.
 """
 
@@ -15,7 +16,7 @@ from mdrecon.functions.numbers import as_number, nan_to_null
 from mdrecon.operators.checks import pair_stats
 from mdrecon.operators.reconcile import present_keys
 from mdrecon.plans import presets as P
-from mdrecon.plans.extracts import MARA_FIELDS, SOURCE_LATEST_SNAPSHOT_SQL
+from mdrecon.plans.extracts import SOURCE_LATEST_SNAPSHOT_SQL, latest_material_versions
 from mdrecon.plans.suite import TYPED_MARA_SQL, as_number_sql
 from mdrecon.session import new_run_dir
 from mdrecon.sources.tables import MARA, SOURCE_NAMES, TARGET_SPECS, MigrationTables, table_path
@@ -40,11 +41,12 @@ def _folders(out_dir: str) -> tuple[str, str]:
 
 
 def run_missing_in_target(spark: SparkSession, extract_path: str, target: DataFrame,
-                          out_dir: str) -> DataFrame:
+                          out_dir: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream source rows whose material is NULL or absent from the (fixed) target into a
     Parquet sink; late rows are kept. Returns the sink's committed contents."""
     sink, checkpoint = _folders(out_dir)
-    stream = S.read_extract_stream(spark, extract_path, MARA)
+    stream = S.read_extract_stream(spark, extract_path, MARA, max_files_per_trigger)
     missing = stream.join(present_keys(target, ["matnr"]), "matnr", "left_anti").select(
         *MISSING_COLUMNS
     )
@@ -90,12 +92,13 @@ def wave_consistency(batch: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def run_batch_scorecard(spark: SparkSession, extract_path: str, target: DataFrame,
-                        out_dir: str) -> DataFrame:
-    """Score every arriving micro-batch per wave and write its rows; the result sums the rows
-    of all committed micro-batches per wave and check."""
+                        out_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score every arriving micro-batch per wave and write its rows to the wave's own partition;
+    the result sums the rows of all committed micro-batches per wave and check."""
     results, checkpoint = _folders(out_dir)
-    stream = S.read_extract_stream(spark, extract_path, MARA)
-    write = S.per_batch_writer(results, lambda b: wave_consistency(b, target))
+    stream = S.read_extract_stream(spark, extract_path, MARA, max_files_per_trigger)
+    write = S.per_batch_writer(results, lambda b: wave_consistency(b, target), by=["batch_id"])
     S.run_available(S.start_batches(stream, write, checkpoint))
     return (
         S.read_per_batch(spark, results, WAVE_CHECKS_SCHEMA)
@@ -120,20 +123,22 @@ WAVE_RESULT_SCHEMA = "batch_id bigint, source_rows bigint, missing_rows bigint"
 
 
 def run_incremental_reconciliation(spark: SparkSession, extract_path: str, target: DataFrame,
-                                   out_dir: str) -> DataFrame:
+                                   out_dir: str,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Reconcile waves as they arrive against the target. Processed input is recorded in the
     checkpoint, and each micro-batch appends its per-wave counts to the output table, so a
     restart resumes after the last committed micro-batch without losing or repeating a wave.
     Returns one row per wave."""
     results, checkpoint = _folders(out_dir)
-    stream = S.read_extract_stream(spark, extract_path, MARA)
+    stream = S.read_extract_stream(spark, extract_path, MARA, max_files_per_trigger)
 
     def counts(batch: DataFrame) -> DataFrame:
         return pair_stats(batch, target, ["matnr"], by=["batch_id"]).select(
             "batch_id", "source_rows", "missing_rows"
         )
 
-    S.run_available(S.start_batches(stream, S.per_batch_writer(results, counts), checkpoint))
+    S.run_available(S.start_batches(stream, S.per_batch_writer(results, counts, by=["batch_id"]),
+                                  checkpoint))
     return (
         S.read_per_batch(spark, results, WAVE_RESULT_SCHEMA)
         .groupBy("batch_id")
@@ -177,8 +182,8 @@ FROM w LEFT JOIN p ON w.batch_id = p.batch_id
 ROW_COUNT_SCHEMA = "table_name string, batch_id bigint, source_rows bigint"
 
 
-def run_row_counts(spark: SparkSession, extract_paths: dict[str, str], out_dir: str
-                   ) -> DataFrame:
+def run_row_counts(spark: SparkSession, extract_paths: dict[str, str], out_dir: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Running row counts per table label and wave over several extract streams. The counts
     live in the stream's state; each micro-batch writes the counts it changed, and the latest
     (largest) count per table and wave is the result."""
@@ -186,7 +191,7 @@ def run_row_counts(spark: SparkSession, extract_paths: dict[str, str], out_dir:
     streams = None
     for label, path in extract_paths.items():
         spec = TARGET_SPECS[label.lower()]
-        s = S.read_extract_stream(spark, path, spec).select(
+        s = S.read_extract_stream(spark, path, spec, max_files_per_trigger).select(
             F.lit(label).alias("table_name"), "batch_id"
         )
         streams = s if streams is None else streams.unionByName(s)
@@ -218,28 +223,24 @@ STREAMING_ROW_COUNTS_SQL = " UNION ALL ".join(
 # ---------------------------------------------------------------------------------------------
 
 
-def run_latest_snapshot(spark: SparkSession, extract_path: str, out_dir: str) -> DataFrame:
-    """Merge the streamed material extract into a snapshot keyed by material.
+def run_latest_snapshot(spark: SparkSession, extract_path: str, out_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge the streamed material extract into a snapshot table with one row per material.
 
-    The stream's state holds the current latest version of every material; each micro-batch
-    writes the materials whose version changed. The snapshot is the latest version per
-    material over those writes, chosen by the same order (greatest wave, then extract time,
-    then smallest values), so an older version never replaces a newer one, whatever the
-    arrival order or batching."""
-    changes, checkpoint = _folders(out_dir)
-    stream = S.read_extract_stream(spark, extract_path, MARA).select(*STAGED_MARA_COLUMNS)
-    latest = S.latest_versions_stream(stream, "matnr", ["batch_id", "extracted_at"],
-                                      list(MARA_FIELDS))
-    write = S.per_batch_writer(changes, lambda b: b.select(*STAGED_MARA_COLUMNS))
-    S.run_available(S.start_batches(latest, write, checkpoint, output_mode="update"))
-    return read_snapshot(spark, changes)
+    The latest version wins by one fixed order (greatest wave, then extract time, then smallest
+    values), so an older version never replaces a newer one, whatever the arrival order."""
+    output, checkpoint = _folders(out_dir)
+    stream = S.read_extract_stream(spark, extract_path, MARA, max_files_per_trigger)
+    write = S.snapshot_writer(output, STAGED_MARA_SCHEMA, "matnr", latest_material_versions)
+    S.run_available(S.start_batches(stream, write, checkpoint))
+    return read_snapshot(spark, out_dir)
 
 
-def read_snapshot(spark: SparkSession, changes: str) -> DataFrame:
-    """The keyed snapshot: the latest version per material over all committed changes."""
-    rows = S.read_per_batch(spark, changes, STAGED_MARA_SCHEMA)
-    return S.latest_versions_stream(rows, "matnr", ["batch_id", "extracted_at"],
-                                    list(MARA_FIELDS)).select(*STAGED_MARA_COLUMNS)
+def read_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The snapshot table that :func:`run_latest_snapshot` keeps under ``out_dir``."""
+    output, _ = _folders(out_dir)
+    return S.read_per_batch(spark, f"{output}/snapshot", STAGED_MARA_SCHEMA).select(
+        *STAGED_MARA_COLUMNS)
 
 
 def streaming_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,10 +252,12 @@ def streaming_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAMING_LATEST_SNAPSHOT_SQL = SOURCE_LATEST_SNAPSHOT_SQL
 
 
-def run_dedup(spark: SparkSession, extract_path: str, out_dir: str) -> DataFrame:
+def run_dedup(spark: SparkSession, extract_path: str, out_dir: str,
+              max_files_per_trigger: int | None = None) -> DataFrame:
     """Drop exact repeated rows of the streamed material extract into a Parquet sink."""
     sink, checkpoint = _folders(out_dir)
-    stream = S.read_extract_stream(spark, extract_path, MARA).select(*STAGED_MARA_COLUMNS)
+    stream = S.read_extract_stream(spark, extract_path, MARA, max_files_per_trigger).select(
+        *STAGED_MARA_COLUMNS)
     S.run_available(S.start_file_sink(S.unique_rows_stream(stream), sink, checkpoint))
     return spark.read.parquet(sink).select(*STAGED_MARA_COLUMNS)
 

@@ -5,9 +5,20 @@ from __future__ import annotations
 
 import random
 
+from mdrecon.operators.weights import lower_medians
 from mdrecon.plans.weights import expected_weights
 
 
+def test_lower_medians_are_exact(spark):
+    rng = random.Random(3)
+    groups = {g: [rng.choice([0.0, 0.5, 2.0, rng.expovariate(0.1), 1e300, float("inf")])
+                  for _ in range(n)] for g, n in (("a", 1), ("b", 2), ("c", 101), ("d", 400))}
+    df = spark.createDataFrame([(g, x) for g, xs in groups.items() for x in xs],
+                               "g string, x double")
+    got = {r.g: (r._n, r.m) for r in lower_medians(df, ["g"], "x", "m").collect()}
+    assert got == {g: (len(xs), sorted(xs)[(len(xs) + 1) // 2 - 1]) for g, xs in groups.items()}
+
+
 def test_flags_shifted_weights_and_keeps_normal_ones(spark):
     rng = random.Random(7)
     groups = {("FERT", "00100", "EA"): 2.0, ("ROH", "00200", "KG"): 50.0,
