@@ -3,6 +3,7 @@
 1. **Weights.** Words are weighted by how rare they are in the whole corpus (TF-IDF).
 2. **Space.** A distributed randomised singular value decomposition of the items' TF-IDF rows gives
    the directions that tell the items apart. Words that no item has drop out of the search here.
+   The space has a dimension for each item, so that no item loses a part of its row in it.
 3. **Search.** Documents are cut into overlapping passages. Each passage is projected into the
    space and compared with every item by cosine. Items are a stated query set, worked through in
    blocks of bounded size.
@@ -28,11 +29,8 @@ from mdrecon.llm.words import Words, groups, hash_words
 BUCKET_BITS = 17
 #: A passage is two neighbouring steps of so many words.
 STEP_WORDS = 32
-#: Dimensions of the latent space, and directions tried beyond them.
-DIMENSIONS, EXTRA = 160, 16
-POWER_ITERATIONS = 2
-#: Items searched for in one pass over the corpus.
-BLOCK_ITEMS = 1024
+#: Items searched for in one pass over the corpus, on average. Their space has as many dimensions.
+BLOCK_ITEMS = 256
 #: A candidate has this share of the cosine that a passage holding the whole item would have.
 MIN_COSINE = 0.35
 #: Share of an item's words, in order, that makes a leak, and a paraphrase that has the answer.
@@ -86,9 +84,10 @@ def _rows(texts: list[bytes], weights: np.ndarray) -> list[tuple[np.ndarray, np.
     return out
 
 
-def latent_space(passages: DataFrame, weights: np.ndarray, dimensions: int = DIMENSIONS,
+def latent_space(passages: DataFrame, weights: np.ndarray,
                  seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets that occur in the passages and their coordinates, by randomised SVD.
+    """Buckets that occur in the passages and their coordinates, by randomised SVD. There are as
+    many dimensions as it takes to hold every passage whole.
 
     The matrix has a row for each passage (columns ``row``, numbered from 0, and ``text``) and is
     never put together: the executors multiply their rows. The driver sees a few numbers per
@@ -97,7 +96,6 @@ def latent_space(passages: DataFrame, weights: np.ndarray, dimensions: int = DIM
     """
     context = passages.sparkSession.sparkContext
     n = passages.count()
-    size = min(dimensions + EXTRA, n)
 
     def occurring(batches):
         for batch in batches:
@@ -148,14 +146,11 @@ def latent_space(passages: DataFrame, weights: np.ndarray, dimensions: int = DIM
                    for r in parts)
 
     rng = np.random.default_rng(seed)
-    basis = np.linalg.qr(times(rng.standard_normal((len(used), size), dtype=np.float32)))[0]
-    for _ in range(POWER_ITERATIONS):
-        basis = np.linalg.qr(times(times_transposed(basis)))[0]
-    small = times_transposed(basis)
-    strength, turn = np.linalg.eigh(small.T @ small)
-    order = np.argsort(strength)[::-1][:dimensions]
-    order = order[strength[order] > 1e-6]
-    return used, (small @ (turn[:, order] / np.sqrt(strength[order]))).astype(np.float32)
+    # with a direction for each passage the basis is complete, and needs no power iterations
+    basis = np.linalg.qr(times(rng.standard_normal((len(used), n), dtype=np.float32)))[0]
+    space, strength, _ = np.linalg.svd(times_transposed(basis).astype(np.float64),
+                                       full_matrices=False)
+    return used, space[:, strength > 1e-4].astype(np.float32)
 
 
 @dataclass
@@ -198,13 +193,13 @@ def _plain_words(text: bytes) -> list[bytes]:
     return [text[a:b].lower() for a, b in zip(words.starts, words.ends, strict=True)]
 
 
-def build_index(items: DataFrame, weights: np.ndarray, dimensions: int = DIMENSIONS) -> Index:
+def build_index(items: DataFrame, weights: np.ndarray) -> Index:
     """Index a bounded number of items ``(item_id, text, answer)``."""
     rows = [r for r in items.collect() if hash_words([(r["text"] or "").encode()], True).hashes.size]
     texts = [r["text"].encode() for r in rows]
     passages = items.sparkSession.createDataFrame(
         [(k, r["text"]) for k, r in enumerate(rows)], "row long, text string").repartition(4)
-    used, space = latent_space(passages, weights, dimensions)
+    used, space = latent_space(passages, weights)
     place = np.full(1 << BUCKET_BITS, -1, dtype=np.int64)
     place[used] = np.arange(len(used))
     vectors = np.stack([v @ space[place[at]] for at, v in _rows(texts, weights)])
@@ -274,7 +269,7 @@ def find_leaks(texts: list[bytes], index: Index) -> dict[tuple[int, int], tuple[
     return found
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Leaks as rows ``(doc_id, item_id, overlap, cosine)``: documents of ``docs`` that hold an
     item of ``benchmark`` (``item_id``, ``text`` and optionally ``answer``).
 
@@ -293,7 +288,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, dimensions: int = DIMENS
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         if not own.where(F.col("text").rlike(r"[\p{L}\p{N}]")).head(1):
             continue
-        index = spark.sparkContext.broadcast(build_index(own, weights, dimensions))
+        index = spark.sparkContext.broadcast(build_index(own, weights))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

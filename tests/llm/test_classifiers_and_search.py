@@ -84,6 +84,16 @@ def test_leaks_and_paraphrases(spark, corpus, odd_texts):
     assert contamination.contaminated(corpus(texts).limit(0), benchmark).count() == 0
 
 
+def test_copies_of_many_items_are_found(spark, corpus):
+    rng = random.Random(10)
+    items = [made_up_text(rng, rng.randint(12, 50)) for _ in range(1100)]
+    texts = [f"{made_up_text(rng, rng.randint(0, 60))} {t} {made_up_text(rng, 40)}" for t in items]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in
+             contamination.contaminated(corpus(texts), benchmark).collect()}
+    assert found == {(k, k) for k in range(len(items))}
+
+
 def test_common_subsequence():
     assert contamination.common_subsequence([b"a", b"b", b"c", b"a"], [b"b", b"x", b"a"]) == 2
     assert contamination.common_subsequence([b"a"], []) == 0
