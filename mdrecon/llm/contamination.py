@@ -5,8 +5,8 @@
    the directions that tell the items apart. Words that no item has drop out of the search here.
    The space has a dimension for each item, so that no item loses a part of its row in it.
 3. **Search.** Documents are cut into overlapping passages. Each passage is projected into the
-   space and compared with every item by cosine. Items are a stated query set, worked through in
-   blocks of bounded size.
+   space, where its product with an item's row tells how much of the item it covers, whatever else
+   it holds. Items are a stated query set, worked through in blocks of bounded size.
 4. **Check.** For each candidate, the longest common subsequence of words says how much of the item
    stands in the text in its order. A nearly complete item is a leak. A partial one may be a
    paraphrase: it counts if the answer is there too, or, for an item without an answer, most of its
@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,8 +32,6 @@ BUCKET_BITS = 17
 STEP_WORDS = 32
 #: Items searched for in one pass over the corpus, on average. Their space has as many dimensions.
 BLOCK_ITEMS = 256
-#: A candidate has this share of the cosine that a passage holding the whole item would have.
-MIN_COSINE = 0.35
 #: Share of an item's words, in order, that makes a leak, and a paraphrase that has the answer.
 LEAK, PARAPHRASE = 0.75, 0.5
 #: For items without an answer: how many of the rarest words are looked for, and the share needed.
@@ -53,8 +52,9 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for texts in groups(_column(batch, "text")):
             words = hash_words(texts, plain=True)
-            pairs = np.unique(words.texts() << BUCKET_BITS | _buckets(words.hashes))
-            seen += np.bincount(pairs & ((1 << BUCKET_BITS) - 1), minlength=len(seen))
+            buckets = _buckets(words.hashes)
+            for first, end in zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True):
+                seen[buckets[first:end]] += 1  # once for each bucket, however often it occurs
             documents += len(texts)
     at = np.flatnonzero(seen)
     yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)),
@@ -63,14 +63,15 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """The weight of each bucket of words: high if few documents have it."""
+    """The weight of each bucket of words: high if few documents have it, and never 0, so that an
+    item in every document can be found."""
     counts = (docs.select("text").mapInArrow(_document_counts, "bucket long, n long")
               .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
     seen = np.zeros(1 << BUCKET_BITS)
     words = counts[counts["bucket"] >= 0]
     seen[words["bucket"]] = words["n"]
     total = counts.loc[counts["bucket"] < 0, "n"].sum()
-    return np.log((total + 1) / (seen + 1)).astype(np.float32)
+    return np.log1p((total + 1) / (seen + 1)).astype(np.float32)
 
 
 def _rows(texts: list[bytes], weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -164,14 +165,16 @@ class Item:
 
 @dataclass
 class Index:
-    """Items in the latent space. ``place[b]`` is the row of bucket b in ``space``, or -1; the
-    rows are multiplied by the buckets' weights."""
+    """Items in the latent space. ``place[b]`` is the row of bucket b in ``space``, or -1 for the
+    last row, which is 0; the rows are multiplied by the buckets' weights. ``vectors`` are scaled so that a passage's product
+    with one is at least 1 if it holds the whole item; candidates reach ``least``."""
 
     items: list[Item]
     weights: np.ndarray
     place: np.ndarray
     space: np.ndarray
     vectors: np.ndarray
+    lengths: np.ndarray
     least: np.ndarray
 
 
@@ -193,6 +196,28 @@ def _plain_words(text: bytes) -> list[bytes]:
     return [text[a:b].lower() for a, b in zip(words.starts, words.ends, strict=True)]
 
 
+def least_coverage(words: np.ndarray, worth: np.ndarray, rare: np.ndarray | None) -> float:
+    """The least that a passage can cover of an item of which it holds enough for a leak.
+
+    ``worth`` is the share of the item that each of its words makes up. A leak has most of the
+    words, or fewer and, for an item without an answer, some of its ``rare`` ones.
+    """
+    order = np.argsort(worth)
+    most = worth[order[:math.ceil(LEAK * len(words))]].sum()
+    some = math.ceil(PARAPHRASE * len(words))
+    if rare is None:
+        part = worth[order[:some]].sum()
+    else:
+        kinds, at = np.unique(words, return_index=True)
+        needed = at[np.isin(kinds, rare)]
+        needed = needed[np.argsort(worth[needed])][:math.ceil(RARE_SHARE * len(rare))]
+        others = order[~np.isin(order, needed)]
+        part = worth[needed].sum() + worth[others[:max(0, some - len(needed))]].sum()
+    # an item may lie across several steps; of the passages that part them, one has its share
+    steps = (len(words) + STEP_WORDS - 2) // STEP_WORDS + 1
+    return 0.999 * min(most, part) / math.ceil(steps / 2)
+
+
 def build_index(items: DataFrame, weights: np.ndarray) -> Index:
     """Index a bounded number of items ``(item_id, text, answer)``."""
     rows = [r for r in items.collect() if hash_words([(r["text"] or "").encode()], True).hashes.size]
@@ -203,46 +228,53 @@ def build_index(items: DataFrame, weights: np.ndarray) -> Index:
     place = np.full(1 << BUCKET_BITS, -1, dtype=np.int64)
     place[used] = np.arange(len(used))
     vectors = np.stack([v @ space[place[at]] for at, v in _rows(texts, weights)])
-    found, lengths = [], []
+    found, lengths, least = [], [], []
     for r, text in zip(rows, texts, strict=True):
         words = _plain_words(text)
         answer = _plain_words((r["answer"] or "").encode())
         rare = sorted(set(words), key=lambda w: (-weights[_buckets(
             hash_words([w], True).hashes)[0]], w))[:RARE_WORDS]
-        found.append(Item(r["item_id"], words, answer or rare, bool(answer),
-                          _buckets(hash_words([text], True).hashes).tolist()))
-        lengths.append(len(words))
-    least = MIN_COSINE * np.sqrt(np.minimum(1, np.array(lengths) / (2 * STEP_WORDS)))
-    return Index(found, weights, place, space * weights[used, None], vectors, least.astype(np.float32))
+        buckets = _buckets(hash_words([text], True).hashes)
+        found.append(Item(r["item_id"], words, answer or rare, bool(answer), buckets.tolist()))
+        _, which, counts = np.unique(buckets, return_inverse=True, return_counts=True)
+        worth = weights[buckets] ** 2 * counts[which]
+        lengths.append(np.sqrt(worth.sum()))
+        least.append(least_coverage(buckets, worth / worth.sum(), None if answer else _buckets(
+            hash_words([b" ".join(rare)], True).hashes)))
+    lengths = np.array(lengths, dtype=np.float32)
+    space = np.vstack([space * weights[used, None], np.zeros_like(space[:1])])
+    return Index(found, weights, place, space, vectors / lengths[:, None], lengths,
+                 np.array(least, dtype=np.float32))
 
 
 def candidates(words: Words, index: Index) -> Iterator[tuple[int, int, int, float]]:
-    """``(text, item, first word of the passage, cosine)`` of passages close to an item."""
+    """``(text, item, first word of the passage, cosine)`` of passages that may hold an item."""
     counts = np.diff(words.first)
     steps = -(-counts // STEP_WORDS)
     first_step = np.concatenate([[0], np.cumsum(steps)])
     if not first_step[-1]:
         return
     owner = words.texts()
-    step = first_step[owner] + (np.arange(len(owner)) - words.first[owner]) // STEP_WORDS
+    within = np.arange(len(owner)) - words.first[owner]
+    step = first_step[owner] + within // STEP_WORDS
     buckets = _buckets(words.hashes)
     norms = np.bincount(step, index.weights[buckets] ** 2, first_step[-1])
-    rows = index.place[buckets]
-    at = np.flatnonzero(rows >= 0)
+    # the k-th words of all steps are added at once; row -1 of the space is 0
+    rows = np.full((STEP_WORDS, first_step[-1] + 1), -1)
+    rows[within % STEP_WORDS, step] = index.place[buckets]
     sums = np.zeros((first_step[-1] + 1, index.space.shape[1]), dtype=np.float32)
-    if len(at):
-        starts = np.flatnonzero(np.diff(step[at], prepend=-1))
-        sums[step[at][starts]] = np.add.reduceat(index.space[rows[at]], starts, axis=0)
+    for row in rows:
+        sums += index.space[row]
     # a passage is a step and the next one of the same text
     step_owner = np.repeat(np.arange(len(steps)), steps)
     pair = np.append(step_owner[1:] == step_owner[:-1], False)
     sums[:-1][pair] += sums[1:][pair]
     norms = norms + np.where(pair, np.append(norms[1:], 0), 0)
-    cosines = sums[:-1] @ index.vectors.T / np.sqrt(np.maximum(norms, 1e-6))[:, None]
-    for passage, item in zip(*np.nonzero(cosines >= index.least), strict=True):
+    covered = sums[:-1] @ index.vectors.T
+    for passage, item in zip(*np.nonzero(covered >= index.least), strict=True):
         text = int(step_owner[passage])
         yield (text, int(item), int((passage - first_step[text]) * STEP_WORDS),
-               float(cosines[passage, item]))
+               float(covered[passage, item] * index.lengths[item] / np.sqrt(norms[passage])))
 
 
 def find_leaks(texts: list[bytes], index: Index) -> dict[tuple[int, int], tuple[float, float]]:
@@ -253,10 +285,11 @@ def find_leaks(texts: list[bytes], index: Index) -> dict[tuple[int, int], tuple[
     for text, k, start, cosine in candidates(words, index):
         item = index.items[k]
         reach = len(item.words)
-        low = max(words.first[text], words.first[text] + start - reach // 2)
-        high = min(words.first[text + 1], words.first[text] + start + 2 * STEP_WORDS + reach // 2)
+        beyond = max(reach // 2, reach - STEP_WORDS)
+        low = max(words.first[text], words.first[text] + start - beyond)
+        high = min(words.first[text + 1], words.first[text] + start + 2 * STEP_WORDS + beyond)
         near = set(buckets[low:high].tolist())
-        if sum(b in near for b in item.buckets) < PARAPHRASE * reach:
+        if sum(map(near.__contains__, item.buckets)) < PARAPHRASE * reach:
             continue  # the common subsequence can't be longer than that
         around = [words.buffer[a:b].lower() for a, b in
                   zip(words.starts[low:high].tolist(), words.ends[low:high].tolist(), strict=True)]

@@ -94,6 +94,17 @@ def test_copies_of_many_items_are_found(spark, corpus):
     assert found == {(k, k) for k in range(len(items))}
 
 
+def test_widely_copied_items_are_found(spark, corpus):
+    rng = random.Random(11)
+    items = [made_up_text(rng, rng.randint(12, 50)) for _ in range(20)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for every, n in ((3, 300), (1, 30), (1, 1)):
+        texts = [f"{made_up_text(rng, 40)} {'' if k % every else items[0]} {made_up_text(rng, 40)}"
+                 for k in range(n)]
+        found = contamination.contaminated(corpus(texts), benchmark).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(k, 0) for k in range(0, n, every)}
+
+
 def test_common_subsequence():
     assert contamination.common_subsequence([b"a", b"b", b"c", b"a"], [b"b", b"x", b"a"]) == 2
     assert contamination.common_subsequence([b"a"], []) == 0
