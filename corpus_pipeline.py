@@ -9,7 +9,7 @@ never costs more than the current stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mdrecon.llm.contamination import contaminated
@@ -23,6 +23,12 @@ from mdrecon.session import new_run_dir
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def document_key() -> Column:
+    """Tells documents apart where ids are null or repeat. Rows with the same id and text share
+    it."""
+    return F.xxhash64("doc_id", "text")
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = labelled_quality_model(spark, sf_dir, read_table(spark, sf_dir, "documents"))
@@ -31,10 +37,15 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = near_duplicates(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.select(COLUMNS).join(kept, "doc_id", "left_semi")
+    """One document of each group of near duplicates: the one with the smallest id. Documents
+    without an id give way to those with one. Of rows with the same id and text one is kept."""
+    keyed = docs.select(*COLUMNS, document_key().alias("key"))
+    groups = near_duplicates(keyed, doc_id="key").select(F.col("doc_id").alias("key"),
+                                                         "component_id").distinct()
+    kept = (keyed.select("key", "doc_id").distinct().join(groups, "key").groupBy("component_id")
+            .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("least"))
+            .select("least.key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(COLUMNS)
 
 
 def repeat_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +62,11 @@ def repeat_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.select(COLUMNS).join(leaks, "doc_id", "left_anti")
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    leaks = contaminated(keyed, read_table(spark, sf_dir, "benchmark")).select(
+        F.col("doc_id").alias("key")).distinct()
+    return (docs.select(*COLUMNS, document_key().alias("key")).join(leaks, "key", "left_anti")
+            .select(COLUMNS))
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
