@@ -7,11 +7,14 @@ that place, and the share found there decides.
 The bands are set for the hardest case, a notice of a single shingle in a window of eight: with 96
 bands of one hash each the two meet in at least one band with a probability above 0.99999. A longer
 notice fills more of its windows and lies in several of them.
+
+Notices of different versions of a license share most of their shingles. Each place in a text counts
+for the notice that fits it best, and of equally good ones for the longest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,6 +46,80 @@ NOTICES = {
                     "License",
 }
 
+#: Names of licenses, as they follow one of the ``PHRASES``. Those without a version stand for
+#: texts that give none, or one that is not listed.
+LICENSES = {
+    "MIT": ["the MIT License", "an MIT License", "the terms of the MIT License"],
+    "Apache": ["the Apache License", "the terms of the Apache License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0",
+                   "the Apache 2.0 License", "Apache License 2.0"],
+    "BSD-2-Clause": ["the BSD 2-Clause License", "the 2-Clause BSD License",
+                     "the Simplified BSD License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License", "the 3-Clause BSD License",
+                     "the New BSD License", "the Modified BSD License"],
+    "ISC": ["the ISC License"],
+    "Zlib": ["the zlib License"],
+    "BSL-1.0": ["the Boost Software License, Version 1.0"],
+    "Unlicense": ["the terms of the Unlicense", "the Unlicense License"],
+    "WTFPL": ["the terms of the WTFPL"],
+    "CC0-1.0": ["CC0 1.0", "the CC0 1.0 Universal", "Creative Commons Zero"],
+    "EPL-1.0": ["the Eclipse Public License 1.0", "the Eclipse Public License, version 1.0"],
+    "EPL-2.0": ["the Eclipse Public License 2.0", "the Eclipse Public License, version 2.0"],
+    "MPL": ["the Mozilla Public License"],
+    **{f"MPL-{v}": [f"the Mozilla Public License{by}{v}" for by in (" ", ", version ", ", v. ")]
+       for v in ("1.1", "2.0")},
+    **{short: [f"the GNU {name}", f"the {name}", f"the terms of the GNU {name}"]
+       for short, name in (("GPL", "General Public License"),
+                           ("LGPL", "Lesser General Public License"),
+                           ("AGPL", "Affero General Public License"))},
+    **{f"{short}-{v}": [f"the {gnu}{form}{by}{number}" for gnu in ("GNU ", "")
+                        for form, by in ((name, ", version "), (name, " v"), (name, " "),
+                                         (short, " version "), (short, " v"), (short, " "))
+                        for number in dict.fromkeys((v, v.removesuffix(".0")))]
+       for short, name, versions in (("GPL", "General Public License", ("2.0", "3.0")),
+                                     ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+                                     ("AGPL", "Affero General Public License", ("3.0",)))
+       for v in versions},
+    **{f"CC-{short}-{v}": [f"CC {short} {v}", f"a CC {short} {v} License",
+                           *(f"{a}Creative Commons {name} {v}" for a in ("", "a ", "the "))]
+       for short, name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"),
+                           ("BY-NC", "Attribution-NonCommercial"),
+                           ("BY-ND", "Attribution-NoDerivatives"),
+                           ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                           ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+       for v in ("2.0", "2.5", "3.0", "4.0")},
+}
+PHRASES = ("licensed under", "released under", "distributed under", "available under",
+           "published under", "provided under", "covered by", "SPDX-License-Identifier:")
+
+_GNU = ("is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+        "as published by the Free Software Foundation, either version {} of the License")
+#: Passages of license texts and of the longer notices.
+PASSAGES = [
+    *((f"{short}-{v}", _GNU.format(name, v.removesuffix(".0")))
+      for short, name, v in (("GPL", "General Public License", "2.0"),
+                             ("GPL", "General Public License", "3.0"),
+                             ("LGPL", "Lesser General Public License", "2.1"),
+                             ("LGPL", "Lesser General Public License", "3.0"),
+                             ("AGPL", "Affero General Public License", "3.0"))),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "has dedicated the work to the public domain by waiving all of his or her rights to "
+                "the work worldwide under copyright law"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without "
+                     "specific prior written permission"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization "
+                "obtaining a copy of the software and accompanying documentation covered by this "
+                "license"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including "
+             "commercial applications, and to alter it and redistribute it freely"),
+]
+
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 #: Shingles in half a window; windows overlap by half.
@@ -81,9 +158,18 @@ class Notices:
     tables: np.ndarray
 
 
-def index_notices(notices: dict[str, str]) -> Notices:
+def known_notices() -> list[tuple[str, str]]:
+    """All notices as ``(license, text)``; a license has several."""
+    named = [(name, f"{phrase} {form}") for name, forms in LICENSES.items() for form in forms
+             for phrase in PHRASES]
+    long_enough = [(name, text) for name, text in named
+                   if len(hash_words([text.encode()], plain=True).hashes) >= SHINGLE_WORDS]
+    return [*NOTICES.items(), *PASSAGES, *long_enough]
+
+
+def index_notices(notices: Iterable[tuple[str, str]]) -> Notices:
     names, shingles = [], []
-    for name, text in notices.items():
+    for name, text in notices:
         found = np.unique(_shingles(hash_words([text.encode()], plain=True))[0])
         if not len(found):
             raise ValueError(f"the notice {name!r} has fewer than {SHINGLE_WORDS} words")
@@ -114,35 +200,41 @@ def _meetings(hashes: np.ndarray, index: Notices) -> set[tuple[int, int]]:
 
 
 def find_notices(texts: Sequence[bytes], index: Notices,
-                 min_containment: float = MIN_CONTAINMENT) -> dict[tuple[int, int], tuple]:
-    """``(text, notice) -> (containment, first word)`` of the best place of each notice."""
+                 min_containment: float = MIN_CONTAINMENT) -> dict[tuple[int, str], tuple]:
+    """``(text, license) -> (containment, first word)`` of the best place of each license."""
     words = hash_words(texts, plain=True)
     hashes, at = _shingles(words)
     if not len(hashes):
         return {}
-    owner, found = words.texts()[at], {}
+    owner, places = words.texts()[at], {}
     for window, k in sorted(_meetings(hashes, index)):
         notice = index.shingles[k]
         low = max(0, window * HALF_WINDOW - len(notice))
         high = window * HALF_WINDOW + 2 * HALF_WINDOW + len(notice)
         near, of = hashes[low:high], owner[low:high]
         for text in np.unique(of[np.isin(near, notice)]).tolist():
-            hits = np.flatnonzero(np.isin(near, notice) & (of == text))
-            share = len(np.unique(near[hits])) / len(notice)
-            first = int(at[low + hits[0]] - words.first[text])
-            if share >= min_containment and share > found.get((text, k), (0, 0))[0]:
-                found[text, k] = (share, first)
+            hits = low + np.flatnonzero(np.isin(near, notice) & (of == text))
+            share = len(np.unique(hashes[hits])) / len(notice)
+            if share >= min_containment:
+                places[-share, -len(notice), int(hits[0]), k, len(hits)] = (text, hits)
+    taken, found = {}, {}
+    for (share, _, first, k, _), (text, hits) in sorted(places.items(), key=lambda p: p[0]):
+        name = index.names[k]
+        if all(taken.get(h, name) == name for h in hits.tolist()):
+            taken.update(dict.fromkeys(hits.tolist(), name))
+            found.setdefault((text, name), (-share, int(at[first] - words.first[text])))
     return found
 
 
 def license_notices(docs: DataFrame, notices: dict[str, str] | None = None,
                     min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """Rows ``(doc_id, license, containment, first_word)`` for each notice in each document.
+    """Rows ``(doc_id, license, containment, first_word)`` for each license in each document.
 
     Case and ASCII punctuation don't matter. ``first_word`` counts words from 0 at the best place;
     of equally good ones the first is given. Null and empty texts hold no notice.
     """
-    index = docs.sparkSession.sparkContext.broadcast(index_notices(notices or NOTICES))
+    index = docs.sparkSession.sparkContext.broadcast(
+        index_notices(notices.items() if notices else known_notices()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +244,7 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None,
                 found = find_notices(texts, index.value, min_containment)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array([at + t for t, _ in found], pa.int64())),
-                     pa.array([index.value.names[k] for _, k in found], pa.string()),
+                     pa.array([name for _, name in found], pa.string()),
                      pa.array([share for share, _ in found.values()], pa.float64()),
                      pa.array([first for _, first in found.values()], pa.int64())],
                     names=["doc_id", "license", "containment", "first_word"])

@@ -123,3 +123,20 @@ def test_license_notices(corpus, odd_texts):
     assert not {d for d, _ in found} - {d for d, _ in expected}
     assert licenses.meeting_probability(1 / 8) > 0.99999
     assert licenses.license_notices(corpus(texts).limit(0)).count() == 0
+
+
+def test_usual_wordings_and_versions_of_licenses(corpus):
+    rng = random.Random(13)
+    wordings = {
+        "Licensed under the MIT License": "MIT",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "The code is distributed under the GNU Affero General Public License v3.0": "AGPL-3.0",
+        "available under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "The data are released under CC0 1.0": "CC0-1.0",
+        "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0",
+    }
+    texts = [f"{made_up_text(rng, 20)} {w} {made_up_text(rng, 20)}" for w in wordings]
+    found = sorted((r.doc_id, r.license) for r in licenses.license_notices(corpus(texts)).collect())
+    assert found == list(enumerate(wordings.values()))
