@@ -9,7 +9,7 @@ windows mostly share it, and such a run of windows travels as one packed string
 its minimiser. Equal windows have equal minimisers, so they meet in one bucket, and sorting the
 windows there counts them exactly.
 
-Three things keep this small and even:
+Four things keep this small and even:
 
 * A window can only repeat if its minimiser does. Minimisers are counted first, and only runs with
   a repeated one are packed and sent.
@@ -18,6 +18,8 @@ Three things keep this small and even:
 * Word groups that a large share of the corpus has, such as those of a notice on every page, rank
   last as minimisers. Windows at the edges of such a passage go to other buckets by what else they
   hold.
+* Buckets that would still be large are split: their windows travel one by one, each to a bucket of
+  its own hash. Equal windows still meet, and no task gets a large bucket whole.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ GROUP_WORDS = 8
 #: A word group that makes up this share of all word groups is frequent. There can't be more than
 #: 1 / FREQUENT of them, which bounds what is broadcast.
 FREQUENT = 1e-4
+#: Runs of windows in a bucket, above which it is split.
+LARGE_BUCKET = 10_000
 _LAST = np.uint64(1 << 63)
 
 
@@ -137,14 +141,19 @@ def _minimisers(window: int, frequent, count_only: bool):
 
 
 def _packed(batch: pa.RecordBatch, window: int) -> Iterator[tuple[int, int, int, bytes]]:
-    """``(row, first word, minimiser, string)`` of each run of windows, with its words as one
-    string."""
+    """``(row, first word, bucket, string)`` of each run of windows, with its words as one string.
+    A run without a minimiser is of a large bucket: each of its windows goes by its own hash."""
     for row, (text, runs) in enumerate(zip(_texts(batch), batch.column("runs").to_pylist(),
                                            strict=True)):
         words = text.split()
         for r in runs:
-            yield (row, r["first"], r["minimiser"],
-                   b" ".join(words[r["first"]:r["first"] + r["length"] + window - 1]))
+            first, end = r["first"], r["first"] + r["length"]
+            if r["minimiser"] is not None:
+                yield row, first, r["minimiser"], b" ".join(words[first:end + window - 1])
+                continue
+            for at in range(first, end):
+                string = b" ".join(words[at:at + window])
+                yield row, at, _print(string), string
 
 
 def _strings(window: int):
@@ -271,11 +280,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS,
     frequent = spark.sparkContext.broadcast(frequent_groups(docs))
     again = (docs.select("text")
              .mapInArrow(_minimisers(window, frequent, True), "minimiser long, n long")
-             .groupBy("minimiser").agg(F.sum("n").alias("n")).where("n > 1").select("minimiser"))
+             .groupBy("minimiser").agg(F.sum("n").alias("n")).where("n > 1")
+             .select("minimiser", (F.col("n") > LARGE_BUCKET).alias("large")))
     runs = (keyed.select("key", "check", "text")
             .mapInArrow(_minimisers(window, frequent, False),
                         "key long, check int, first int, length int, minimiser long")
-            .join(again, "minimiser").groupBy("key", "check")
+            .join(again, "minimiser")
+            .withColumn("minimiser", F.when(~F.col("large"), F.col("minimiser")))
+            .groupBy("key", "check")
             .agg(F.collect_list(F.struct("first", "length", "minimiser")).alias("runs")))
     # the next steps read all columns, so that one shuffle of the texts serves them and the last
     repeating = keyed.join(runs, ["key", "check"])

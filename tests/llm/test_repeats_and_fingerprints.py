@@ -48,6 +48,29 @@ def test_frequent_groups_only_change_the_buckets(corpus, monkeypatch):
     assert [tuple(r)[1:] for r in rows] == slow_removal(texts, 35)
 
 
+def test_large_buckets_are_split(spark, corpus, monkeypatch):
+    rng = random.Random(3)
+    notice = made_up_text(rng, 36)
+    texts = [f"{made_up_text(rng, 30)} {notice} {made_up_text(rng, 30)}" for _ in range(60)]
+    large, count_buckets = spark.sparkContext.accumulator(0), repeats._count_buckets
+
+    def watched(window):
+        def run(batches):
+            batches = list(batches)
+            strings = {(r["minimiser"], r["packed"]) for b in batches for r in b.to_pylist()}
+            large.add(sum(n > 20 for n in Counter(m for m, _ in strings).values()))
+            yield from count_buckets(window)(iter(batches))
+
+        return run
+
+    monkeypatch.setattr(repeats, "FREQUENT", 1.0)
+    monkeypatch.setattr(repeats, "LARGE_BUCKET", 20)
+    monkeypatch.setattr(repeats, "_count_buckets", watched)
+    rows = sorted(repeats.remove_repeats(corpus(texts)).collect())
+    assert [tuple(r)[1:] for r in rows] == slow_removal(texts, 35)
+    assert large.value == 0
+
+
 def test_parse_gives_new_phrases_only():
     text = b"abababababcabcabcabc"
     found = phrases.parse(text)
