@@ -92,17 +92,22 @@ def mixing_exponent(sources: DataFrame, total: float, budget: float,
 def mix_sources(docs: DataFrame, budget: int | None = None,
                 evenness: float | None = TARGET_EVENNESS,
                 max_repeats: float | None = MAX_REPEATS, block_tokens: int = BLOCK_TOKENS,
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, tokens: str | None = None) -> DataFrame:
     """The mixture as rows ``(doc_id, source, tokens, weight, epoch, block, place)``.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``. A document comes up once for each epoch
     (pass over its source) that uses it. Reading the blocks in order, and each block by ``place``,
     gives the training order. ``budget`` is in tokens and defaults to those of all documents.
+    ``tokens`` names a column of exact token counts; without it, and where it is null, they are
+    estimated from the text's bytes, which favours scripts with several bytes per character.
     Documents without a source make up a source of their own; a null text counts as one token.
     Equal rows are documents in their own right. No documents give an empty mixture.
     """
     shared_root(docs.sparkSession)
-    slim = docs.select("doc_id", "source", estimated_tokens("text").alias("tokens")).checkpoint()
+    size = estimated_tokens("text")
+    if tokens is not None:
+        size = F.greatest(F.coalesce(F.col(tokens).cast("long"), size), F.lit(1))
+    slim = docs.select("doc_id", "source", size.alias("tokens")).checkpoint()
     sources = slim.groupBy("source").agg(F.sum("tokens").alias("source_tokens"),
                                          F.count("*").alias("documents")).checkpoint()
     total, count = sources.agg(F.sum("source_tokens"), F.count("*")).first()

@@ -111,6 +111,12 @@ def test_mixture_has_the_weights_and_keeps_passes_whole(spark, corpus):
     assert blocks.max() - blocks.min() < 0.1 * blocks.mean()
 
 
+def test_exact_token_counts_decide_the_shares(corpus):
+    docs = corpus(["ab" * 20] * 30, "latin").unionByName(corpus(["日本" * 20] * 30, "kana"))
+    rows = mixing.mix_sources(docs.withColumn("n", F.lit(20)), evenness=None, tokens="n").collect()
+    assert {(r.source, r.tokens, r.weight) for r in rows} == {("latin", 20, 0.5), ("kana", 20, 0.5)}
+
+
 def test_limit_on_repeats_takes_precedence(spark):
     sources = spark.createDataFrame([("a", 1000), ("b", 10)], "source string, tokens long")
     for limit in (2, 5):
