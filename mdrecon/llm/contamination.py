@@ -337,7 +337,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         names=["doc_id", "item_id", "overlap", "cosine"])
                     at += len(texts)
 
-        item_type = pa.int64() if types[1] == "bigint" else pa.string()
+        item_type = {"bigint": pa.int64(), "int": pa.int32()}.get(types[1], pa.string())
         out = out.unionByName(docs.select("doc_id", "text").mapInArrow(search, kind))
     return out
 

@@ -234,7 +234,8 @@ def _count_buckets(window: int):
     return run
 
 
-def _keep_words(window: int, keep: Sequence[str]):
+def _keep_words(window: int, keep: dict[str, str]):
+    """``keep`` maps the names of the columns to return to those they have on the way."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Drop the words that repeated windows cover."""
         for batch in batches:
@@ -254,7 +255,7 @@ def _keep_words(window: int, keep: Sequence[str]):
                 removed.append(len(words) - len(left))
                 kept.append(b" ".join(left))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), pa.array(sizes, type=pa.int64()),
+                [*(batch.column(c) for c in keep.values()), pa.array(sizes, type=pa.int64()),
                  pa.array(removed, type=pa.int64()), pa.array(kept, type=pa.binary()).cast(
                     pa.string())],
                 names=[*keep, "n_words", "n_removed", "kept_text"])
@@ -274,21 +275,24 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS,
     if window < GROUP_WORDS:
         raise ValueError(f"a window needs at least {GROUP_WORDS} words")
     spark = docs.sparkSession
+    # kept columns get names of their own, so that none can clash with those used here
+    names = {c: "text" if c == "text" else f"kept_{k}" for k, c in enumerate(keep)}
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"),
-                        F.hash("text", "doc_id").alias("check"), "text",
-                        *(c for c in keep if c != "text"))
+                        F.xxhash64("text", "doc_id").alias("check"), "text",
+                        *(F.col(c).alias(n) for c, n in names.items() if c != "text"))
     frequent = spark.sparkContext.broadcast(frequent_groups(docs))
     again = (docs.select("text")
              .mapInArrow(_minimisers(window, frequent, True), "minimiser long, n long")
              .groupBy("minimiser").agg(F.sum("n").alias("n")).where("n > 1")
              .select("minimiser", (F.col("n") > LARGE_BUCKET).alias("large")))
+    # sets, since rows that are equal throughout share a key: each has the runs of one of them
     runs = (keyed.select("key", "check", "text")
             .mapInArrow(_minimisers(window, frequent, False),
-                        "key long, check int, first int, length int, minimiser long")
+                        "key long, check long, first int, length int, minimiser long")
             .join(again, "minimiser")
             .withColumn("minimiser", F.when(~F.col("large"), F.col("minimiser")))
             .groupBy("key", "check")
-            .agg(F.collect_list(F.struct("first", "length", "minimiser")).alias("runs")))
+            .agg(F.collect_set(F.struct("first", "length", "minimiser")).alias("runs")))
     # the next steps read all columns, so that one shuffle of the texts serves them and the last
     repeating = keyed.join(runs, ["key", "check"])
     buckets = (repeating.mapInArrow(_strings(window), "minimiser long, packed binary, n long")
@@ -296,15 +300,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS,
     places = buckets.mapInArrow(_count_buckets(window),
                                 "minimiser long, print long, places array<int>")
     repeats = (repeating.mapInArrow(_occurrences(window),
-                                    "key long, check int, first int, minimiser long, print long")
+                                    "key long, check long, first int, minimiser long, print long")
                .join(places, ["minimiser", "print"]).groupBy("key", "check")
-               .agg(F.collect_list(F.struct("first", "places")).alias("repeats")))
-    result = keyed.select(*keep).schema
+               .agg(F.collect_set(F.struct("first", "places")).alias("repeats")))
+    result = docs.select(*keep).schema
     for name, kind in (("n_words", "long"), ("n_removed", "long"), ("kept_text", "string")):
         result = result.add(name, kind)
-    columns = dict.fromkeys([*keep, "text", "repeats"])
+    columns = dict.fromkeys([*names.values(), "text", "repeats"])
     return (keyed.join(repeats, ["key", "check"], "left").select(*columns)
-            .mapInArrow(_keep_words(window, keep), result))
+            .mapInArrow(_keep_words(window, names), result))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,7 +191,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     doc_id: str = "doc_id") -> DataFrame:
     """``(doc_id, print, component_id)`` of each document: its fingerprint and the smallest id
     among the documents reachable over links of at most ``max_distance`` bits, itself included.
-    Ids must be numbers without nulls; a repeated id keeps a row for each of its texts."""
+    Ids must be of a type with an order and not null; a repeated id keeps a row for each of its
+    texts."""
     shared_root(docs.sparkSession)
     prints = docs.select(F.col(doc_id).alias("doc_id"),
                          simhash(F.col(text), shingle_words).alias("print")).checkpoint()

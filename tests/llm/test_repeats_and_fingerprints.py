@@ -39,6 +39,17 @@ def test_repeated_passages(corpus, odd_texts, window):
     assert [tuple(r)[1:] for r in rows] == slow_removal(texts, window)
 
 
+def test_rows_that_are_equal_throughout_count_as_copies(spark, corpus):
+    rng = random.Random(6)
+    text, other = made_up_text(rng, 300), made_up_text(rng, 90)
+    same = spark.range(3000).select(F.lit(7).alias("doc_id"), F.lit(text).alias("text"))
+    docs = (same.unionByName(corpus([other]).select("doc_id", "text"))
+            .withColumn("key", F.lit("k")).withColumn("check", F.lit(1)))
+    rows = repeats.remove_repeats(docs, keep=["doc_id", "key", "check"]).collect()
+    assert len(rows) == 3001
+    assert {tuple(r) for r in rows} == {(7, "k", 1, 300, 300, ""), (0, "k", 1, 90, 0, other)}
+
+
 def test_frequent_groups_only_change_the_buckets(corpus, monkeypatch):
     rng = random.Random(2)
     notice = made_up_text(rng, 50)
