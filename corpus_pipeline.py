@@ -24,9 +24,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def document_key() -> Column:
-    """Tells documents apart where ids are null or repeat. Rows with the same id and text share
-    it."""
-    return F.xxhash64("doc_id", "text")
+    """Tells documents apart where ids are null or repeat, by 128 bits. Rows with the same id and
+    text share it."""
+    return F.concat(F.hex(F.xxhash64("doc_id", "text")), F.lit("-"),
+                    F.hex(F.xxhash64("text", "doc_id")))
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,8 +71,13 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The order in which to train on the documents, with sources in their target weights."""
-    return mix_sources(docs)
+    """The documents in the order in which to train on them, with sources in their target weights.
+    One that comes up in several epochs has a row for each."""
+    keyed = docs.select(*COLUMNS, document_key().alias("key"))
+    order = mix_sources(keyed.select(F.col("key").alias("doc_id"), "source", "text"))
+    texts = keyed.select("key", "doc_id", "text").dropDuplicates(["key"])
+    return (texts.join(order.withColumnRenamed("doc_id", "key"), "key")
+            .select("doc_id", "source", "text", "tokens", "weight", "epoch", "block", "place"))
 
 
 STAGES = [
