@@ -21,6 +21,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    return DATA_ROOT
+
+
 @pytest.fixture(scope="session")
 def sf_small() -> str:
     return f"{DATA_ROOT}/sf0.001"

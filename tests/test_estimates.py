@@ -9,10 +9,8 @@ from sqlcheck import connect
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def data(request):
-    from conftest import DATA_ROOT
-
-    return f"{DATA_ROOT}/{request.param}"
+def data(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 def test_distinct_keys_within_five_percent(spark, data):

@@ -21,7 +21,7 @@ def _jobs_with_sql():
             if not attr.endswith("_SQL"):
                 continue
             job = getattr(module, attr[:-4].lower(), None)
-            if callable(job):
+            if callable(job) and job.__module__ == module.__name__:  # not an imported operator
                 found.append(pytest.param(job, getattr(module, attr), id=job.__name__))
     return found
 
