@@ -17,13 +17,15 @@ The key-level checks never join raw rows. Each side is first aggregated to count
 per compared value), which the map-side combine shrinks before the shuffle; the joins then run
 on one row per key and value. A key that holds a third of all rows therefore costs no more than
 any other key, and the number of matched pairs, which multiplies with repeated keys, is computed
-as a sum of count products instead of being materialised.
+as a sum of count products instead of being materialised. Checks of a suite that need the keys of
+the same table share one set of these counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -327,26 +329,73 @@ def compared_values(
     return F.col(column).cast("string"), F.col(target_column).cast("string")
 
 
-def _fused_consistency(
-    present: PresentInTarget, matches: MatchesSource, tables: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Presence and agreement of the same source/target pair from one set of aggregates."""
-    source, target = tables[present.table], tables[present.target]
-    sv, tv = matches.values(source, target)
-    stats = pair_stats(source, target, present.keys, present.target_keys or present.keys, sv, tv)
-    rows = [
-        F.struct(
-            *present.labels(),
-            F.col("source_rows").alias("total_records"),
-            F.col("missing_rows").alias("failed_records"),
-        ),
-        F.struct(
-            *matches.labels(),
-            F.col("matched_pairs").alias("total_records"),
-            F.col("mismatched_pairs").alias("failed_records"),
-        ),
-    ]
-    return stats.select(F.inline(F.array(*rows)))
+def _looked_up(check: Check) -> tuple[str, tuple[str, ...]] | None:
+    """The table, and its key columns, whose keys a check needs; None for row-level checks."""
+    if isinstance(check, UniqueKey):
+        return check.table, tuple(check.keys)
+    if isinstance(check, References):
+        return check.parent, tuple(check.parent_keys or check.keys)
+    if isinstance(check, PresentInTarget):
+        return check.target, tuple(check.target_keys or check.keys)
+    if isinstance(check, MatchesSource) and check.table != check.target:
+        return check.target, tuple(check.keys)
+    return None
+
+
+def shared_key_results(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run checks that all need the keys of one table, at most one of them comparing values.
+
+    The keys of that table and of all tables checked against it are put below each other and counted
+    once, with a column of counts per table. Every result is a sum over these counts, so no table is
+    scanned twice or joined, and a hot key is one row of each task.
+    """
+    target = _looked_up(checks[0])
+    values = next((c for c in checks if isinstance(c, MatchesSource)), None)
+    sides = list(dict.fromkeys([target, *((c.table, tuple(c.keys)) for c in checks)]))
+    keys = [f"_k{i}" for i in range(len(target[1]))]
+    compared = {}
+    if values is not None:
+        source_value, target_value = values.values(tables[values.table], tables[values.target])
+        compared = {(values.table, tuple(values.keys)): source_value, target: target_value}
+
+    def rows(side: tuple[str, tuple[str, ...]]) -> DataFrame:
+        table, columns = side
+        return tables[table].select(
+            *[F.col(c).alias(k) for c, k in zip(columns, keys, strict=True)],
+            compared.get(side, F.lit(None)).alias("_value"),
+            *[F.lit(int(side == other)).alias(f"_n{i}") for i, other in enumerate(sides)])
+
+    counts = reduce(DataFrame.unionByName, map(rows, sides))
+    sums = [F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(sides))]
+    if values is not None:
+        counts = counts.groupBy(*keys, "_value").agg(*sums)
+        of_source = F.col(f"_n{sides.index((values.table, tuple(values.keys)))}")
+        filled = F.col("_value").isNotNull()
+        sums += [F.sum(F.when(filled, of_source)).alias("_filled_source"),
+                 F.sum(F.when(filled, F.col("_n0"))).alias("_filled_target"),
+                 F.sum(F.when(filled, of_source * F.col("_n0"))).alias("_equal")]
+    counts = counts.groupBy(*keys).agg(*sums)
+
+    has_key = _all_not_null(keys)
+    results = []
+    for c in checks:
+        n = F.col(f"_n{sides.index((c.table, tuple(c.keys)))}")
+        if isinstance(c, UniqueKey):
+            total, failed = n, F.greatest(n - 1, F.lit(0))
+        elif isinstance(c, MatchesSource):
+            total = F.when(has_key, n * F.col("_n0"))
+            failed = F.when(has_key, F.col("_filled_source") * F.col("_filled_target")
+                            - F.col("_equal"))
+        else:
+            total, failed = n, F.when(~has_key | (F.col("_n0") == 0), n)
+        results.append((c, total, failed))
+    whole = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("long")
+    summed = counts.agg(*[whole(v).alias(f"_{kind}{i}") for i, (_, *both) in enumerate(results)
+                          for kind, v in zip(("total", "failed"), both, strict=True)])
+    return summed.select(F.inline(F.array(*[
+        F.struct(*c.labels(), F.col(f"_total{i}").alias("total_records"),
+                 F.col(f"_failed{i}").alias("failed_records"))
+        for i, (c, _, _) in enumerate(results)])))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -357,37 +406,28 @@ def _fused_consistency(
 def run_checks(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run a suite of checks and stack one result row per check (no deduplication).
 
-    Row-level checks are fused per table; a presence check and an agreement check over the
-    same source, target and key share their aggregates. A ready-made five-column DataFrame
-    may be added with :func:`add_results`.
+    Row-level checks are fused per table, and key-level checks per table whose keys they need. A
+    ready-made five-column DataFrame may be added with :func:`add_results`.
     """
-    parts: list[DataFrame] = []
     row_checks: dict[str, list[RowCheck]] = {}
+    key_checks: dict[tuple, list[Check]] = {}
+    alone: list[Check] = []
     for c in checks:
+        target = _looked_up(c)
         if isinstance(c, RowCheck):
             row_checks.setdefault(c.table, []).append(c)
-    for table, group in row_checks.items():
-        parts.append(row_check_results(tables[table], group))
-
-    fused: set[int] = set()
-    presence = [c for c in checks if isinstance(c, PresentInTarget)]
-    for m in [c for c in checks if isinstance(c, MatchesSource)]:
-        for p in presence:
-            if (
-                id(p) not in fused
-                and p.table == m.table
-                and p.target == m.target
-                and tuple(p.keys) == tuple(m.keys)
-                and tuple(p.target_keys or p.keys) == tuple(m.keys)
-            ):
-                parts.append(_fused_consistency(p, m, tables))
-                fused.update({id(p), id(m)})
-                break
-
-    for c in checks:
-        if isinstance(c, RowCheck) or id(c) in fused:
-            continue
-        parts.append(c.result(tables))
+        elif target is None or isinstance(c, MatchesSource) and any(
+                isinstance(other, MatchesSource) for other in key_checks.get(target, ())):
+            alone.append(c)
+        else:
+            key_checks.setdefault(target, []).append(c)
+    parts = [row_check_results(tables[table], group) for table, group in row_checks.items()]
+    for group in key_checks.values():
+        if len(group) > 1:
+            parts.append(shared_key_results(group, tables))
+        else:
+            alone += group
+    parts += [c.result(tables) for c in alone]
 
     if not parts:
         spark = next(iter(tables.values())).sparkSession

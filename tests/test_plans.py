@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 from mdrecon.operators.checks import run_checks
 from mdrecon.plans import presets as P
@@ -37,6 +38,21 @@ def test_scorecard_has_no_python_and_no_cartesian_product(spark, sf_small):
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+def test_scorecard_scans_no_table_more_than_twice_for_its_keys(spark, sf_small):
+    found = [s.rsplit("/", 1)[-1] for s in scans(plan_of(suite.scorecard(spark, sf_small)))]
+    assert found.count("mara.parquet") == 2  # row-level checks, and all checks that need its keys
+    assert found.count("src_mara.parquet") == 1
+
+
+def test_shared_key_counts_give_the_same_rows_as_single_checks(spark, odd_dir):
+    tables = MigrationTables(spark, odd_dir).as_dict()
+    extra = replace(P.Q_NTGEW_MATCHES, check_name="mtart matches source", column="mtart")
+    checks = [*P.PRESET_CHECKS, extra]
+    together = run_checks(checks, tables).collect()
+    single = [row for c in checks for row in run_checks([c], tables).collect()]
+    assert sorted(together) == sorted(single)
+
+
 def test_missing_list_reads_only_needed_columns(spark, sf_small):
     plan = plan_of(reconciliation.missing_in_target(spark, sf_small))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
