@@ -54,3 +54,16 @@ def name_key(column) -> Column:
                          na_action="ignore")
 
     return F.pandas_udf(normalise, StringType())(as_col(column))
+
+
+def words_of(column, width: int) -> Column:
+    """Words of a text in NFC, cut to its first ``width`` characters and in lower case, parted by any
+    white space. NULL for NULL. An Arrow-batched pandas UDF, as :func:`name_key`."""
+
+    def split(texts: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return texts.map(lambda v: ud.normalize("NFC", v)[:width].lower().split(),
+                         na_action="ignore")
+
+    return F.pandas_udf(split, "array<string>")(as_col(column))

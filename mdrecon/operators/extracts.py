@@ -27,19 +27,46 @@ def _descending(col: str, dtype: str) -> Column:
 
 def latest_rows(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     newest_by: Sequence[str],
     ties_by: Sequence[str],
 ) -> DataFrame:
-    """One row per non-NULL ``key``: greatest ``newest_by`` (in order), then smallest
+    """One row per ``key`` (a column or several, none of them NULL): greatest ``newest_by`` (in order), then smallest
     ``ties_by`` by code point with NULL lowest; exact tied copies give one row."""
     dtypes = dict(df.dtypes)
-    rest = [c for c in df.columns if c != key and c not in newest_by and c not in ties_by]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in (*keys, *newest_by, *ties_by)]
     order = [_descending(c, dtypes[c]).alias(f"_o{i}") for i, c in enumerate(newest_by)]
     packed = F.struct(*order, *[F.col(c) for c in ties_by], *[F.col(c) for c in newest_by],
                       *[F.col(c) for c in rest])
-    best = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(packed).alias("_best"))
-    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c != key])
+    best = df.dropna(subset=keys).groupBy(*keys).agg(F.min(packed).alias("_best"))
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c not in keys])
+
+
+def extend_history(history: DataFrame, rows: DataFrame, key: str, columns: Sequence[str],
+                   newest_by: str, wave: str = "batch_id") -> DataFrame:
+    """The versions that change a history of ``key, version, columns, from_batch, to_batch`` when the
+    given rows of later waves are added: its current versions, brought up to date, and new ones.
+
+    A key's state in a wave is its latest row there (``newest_by``, then the smallest ``columns``). A
+    state that differs from the one before begins a version, NULL being a value like any other. Each
+    key has at most one state per wave, which bounds the windows.
+    """
+    states = latest_rows(rows.select(key, *columns, newest_by, wave), [key, wave], [newest_by],
+                         columns)
+    current = history.where(F.col("to_batch").isNull())
+    steps = states.select(key, *columns, F.col(wave).alias("from_batch"),
+                          F.lit(None).cast("long").alias("version")).unionByName(
+        current.select(key, *columns, "from_batch", "version"))
+    ordered = Window.partitionBy(key).orderBy("from_batch")
+    values = F.struct(*columns)
+    begins = F.lag(values).over(ordered).isNull() | ~F.lag(values).over(ordered).eqNullSafe(values)
+    first = F.first("version").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    return (steps.withColumn("_first", F.coalesce(first, F.lit(1))).withColumn("_begins", begins)
+            .where("_begins")
+            .select(key, (F.col("_first") + F.row_number().over(ordered) - 1).cast("long")
+                    .alias("version"), *columns, "from_batch",
+                    F.lead("from_batch").over(ordered).alias("to_batch")))
 
 
 def value_changes(df: DataFrame, key: str, columns: Sequence[str], wave: str) -> DataFrame:
@@ -72,3 +99,17 @@ def late_rows(df: DataFrame, wave: str, time: str, lag_days: int) -> DataFrame:
     """Rows whose ``time`` is earlier than their wave's watermark, with the watermark."""
     marks = wave_watermarks(df, wave, time, lag_days)
     return df.join(marks, wave).where(F.col(time) < F.col("watermark"))
+
+
+def number_changes(states: DataFrame, key: str, value: str, wave: str = "batch_id") -> DataFrame:
+    """``key, wave, old, new, reverted`` wherever a number differs from that of the key's wave before.
+    ``states`` has one row per key and wave; NULL values are passed over. ``reverted``: the key already
+    had the new value in an earlier wave."""
+    ordered = Window.partitionBy(key).orderBy(wave)
+    earlier = F.collect_set("new").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    # adding 0 turns -0.0 into 0.0
+    return (states.select(key, wave, (F.col(value) + 0.0).alias("new")).where(F.col("new").isNotNull())
+            .withColumn("old", F.lag("new").over(ordered)).withColumn("_earlier", earlier)
+            .where(F.col("old") != F.col("new"))
+            .select(key, wave, "old", "new", F.array_contains("_earlier", F.col("new"))
+                    .alias("reverted")))

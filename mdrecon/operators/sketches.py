@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # HLL register count 2^16 and theta nominal entries 2^16: about 0.4% standard error each,
@@ -114,3 +114,33 @@ def group_quantiles(df: DataFrame, group: str, value: str, quantiles: Sequence[f
         F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"),
                               F.col("_v").alias("value"))),
     )
+
+
+def distribution_shifts(df: DataFrame, group: str, value: str, k: int = 4096, points: int = 1000
+                        ) -> DataFrame:
+    """``group, previous, count, shift`` for each group but the first: how far its values (doubles)
+    moved from those of the group before, as the greatest difference between the two shares of values
+    not above any limit.
+
+    Each group is one mergeable quantile sketch of bounded size. With ``k`` at 4096 its ranks are off by
+    about 0.001. It is read at ``points`` quantiles, and the share of values not above a limit is that
+    of the quantiles not above it, which adds 1 / ``points``.
+    """
+    grid = F.array(*[F.lit(i / points) for i in range(1, points + 1)])
+    in_order = Window.orderBy(group)  # over one row per group
+    sketches = (df.groupBy(group).agg(F.count("*").alias("count"),
+                                      F.kll_sketch_agg_double(value, F.lit(k)).alias("_own"))
+                .withColumn("previous", F.lag(group).over(in_order))
+                .withColumn("_before", F.lag("_own").over(in_order))
+                .where(F.col("previous").isNotNull()))
+
+    def steps(sketch: str, way: int) -> Column:
+        return F.transform(F.kll_sketch_get_quantile_double(sketch, grid),
+                           lambda x: F.struct(x.alias("limit"), F.lit(way).alias("way")))
+
+    upto = Window.partitionBy(group).orderBy("limit")  # over the quantiles of two groups
+    both = F.concat(steps("_own", 1), steps("_before", -1))
+    return (sketches.select(group, "previous", "count", F.inline(both))
+            .groupBy(group, "previous", "count", "limit").agg(F.sum("way").alias("way"))
+            .withColumn("apart", F.abs(F.sum("way").over(upto)))
+            .groupBy(group, "previous", "count").agg((F.max("apart") / points).alias("shift")))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mdrecon.operators import matching as M
+from mdrecon.session import new_run_dir
+from mdrecon.sources import sinks
 from mdrecon.sources.tables import MigrationTables
 
 BLOCK = ["land1", "ort01"]
@@ -35,6 +37,36 @@ def customer_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return components.select(F.col("node").alias("kunnr"), F.col("component").alias("cluster_id"))
 
 
+def merged_customers(kna1: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One record per firm: ``kunnr, name1, land1, ort01, merged_kunnrs``. ``clusters`` holds ``kunnr,
+    cluster_id`` of the numbers that denote the same firm as others; its smallest number survives.
+
+    Each column takes its value from the first number, in ascending order, that has it filled, so gaps
+    of the surviving record are closed from those it replaces. Repeated numbers count once."""
+    columns = ["name1", "land1", "ort01"]
+    values = [F.min(F.when(F.trim(c) != "", F.col(c))).alias(c) for c in columns]
+    numbers = kna1.where(F.col("kunnr").isNotNull()).groupBy("kunnr").agg(*values)
+    first = [F.min(F.when(F.col(c).isNotNull(), F.struct("kunnr", c)))[c].alias(c) for c in columns]
+    return (numbers.join(clusters, "kunnr", "left")
+            .groupBy(F.coalesce("cluster_id", "kunnr").alias("survivor"))
+            .agg(*first, F.array_sort(F.collect_list("kunnr")).alias("merged_kunnrs"))
+            .select(F.col("survivor").alias("kunnr"), *columns, "merged_kunnrs"))
+
+
+def customer_master_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                          ) -> DataFrame:
+    """The customer master without duplicates. Writes it to ``out_dir/customers``, and a list from
+    each old number to the surviving one to ``out_dir/numbers``."""
+    out_dir = out_dir or new_run_dir(spark, "customer-merge")
+    kna1 = MigrationTables(spark, data_dir).kna1
+    merged = merged_customers(kna1, customer_duplicate_clusters(spark, data_dir))
+    sinks.refresh_table(merged, f"{out_dir}/customers")
+    merged = spark.read.parquet(f"{out_dir}/customers")
+    sinks.refresh_table(merged.select(F.explode("merged_kunnrs").alias("old_kunnr"), "kunnr"),
+                        f"{out_dir}/numbers")
+    return merged
+
+
 _NAME_KEY_SQL = "trim(regexp_replace(lower(nfc_normalize(name1)), '\\s+', ' ', 'g'), ' ')"
 _RECORDS_SQL = f"""
 SELECT DISTINCT kunnr, {_NAME_KEY_SQL} AS nk, land1, ort01 FROM kna1
@@ -62,3 +94,17 @@ reach(node, label) AS (
   SELECT e.dst, reach.label FROM reach JOIN e ON e.src = reach.node)
 SELECT node AS kunnr, min(label) AS cluster_id FROM reach GROUP BY node
 """
+
+CUSTOMER_MASTER_MERGE_SQL = f"""
+WITH c AS ({CUSTOMER_DUPLICATE_CLUSTERS_SQL}),
+n AS (SELECT kunnr, min(name1) FILTER (WHERE trim(name1, ' ') <> '') AS name1,
+             min(land1) FILTER (WHERE trim(land1, ' ') <> '') AS land1,
+             min(ort01) FILTER (WHERE trim(ort01, ' ') <> '') AS ort01
+      FROM kna1 WHERE kunnr IS NOT NULL GROUP BY kunnr),
+g AS (SELECT n.*, coalesce(c.cluster_id, n.kunnr) AS survivor FROM n LEFT JOIN c USING (kunnr))
+SELECT survivor AS kunnr, arg_min(name1, kunnr) FILTER (WHERE name1 IS NOT NULL) AS name1,
+       arg_min(land1, kunnr) FILTER (WHERE land1 IS NOT NULL) AS land1,
+       arg_min(ort01, kunnr) FILTER (WHERE ort01 IS NOT NULL) AS ort01,
+       list_sort(list(kunnr)) AS merged_kunnrs
+FROM g GROUP BY survivor
+"""

@@ -166,3 +166,36 @@ r AS (
   FROM c)
 SELECT matnr, action, mtart, mbrsh, matkl, meins, ntgew, ersda FROM r WHERE action IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------------------------------------
+# Closed plants
+# ---------------------------------------------------------------------------------------------
+
+MIGRATION_START = "2026-03-02"
+
+
+def closed_plant_assignments(spark: SparkSession, data_dir: str, start: str = MIGRATION_START
+                             ) -> DataFrame:
+    """Materials assigned to a plant that had closed before the migration began, with the number of
+    open plants of the same company that have the material too.
+
+    A material has at most one row per plant once repeats are gone, which bounds the lists."""
+    t = MigrationTables(spark, data_dir)
+    pairs = t.marc.select("matnr", "werks").dropna().distinct().join(t.plant_status, "werks")
+    is_open = (F.col("valid_from") <= start) & (F.col("valid_to") >= start)
+    closed = F.when(F.col("valid_to") < start, F.struct("werks", "valid_to"))
+    return (pairs.groupBy("matnr", "bukrs")
+            .agg(F.count_if(is_open).alias("open_plants"), F.collect_list(closed).alias("closed"))
+            .select("matnr", "bukrs", "open_plants", F.explode("closed").alias("plant"))
+            .select("matnr", "plant.werks", "bukrs", "plant.valid_to", "open_plants"))
+
+
+CLOSED_PLANT_ASSIGNMENTS_SQL = f"""
+WITH p AS (SELECT DISTINCT m.matnr, m.werks, s.bukrs, s.valid_from, s.valid_to
+           FROM marc m JOIN plant_status s ON m.werks = s.werks WHERE m.matnr IS NOT NULL)
+SELECT matnr, werks, bukrs, valid_to,
+       (SELECT count(*) FROM p o WHERE o.matnr = p.matnr AND o.bukrs = p.bukrs
+          AND o.valid_from <= '{MIGRATION_START}' AND o.valid_to >= '{MIGRATION_START}') AS open_plants
+FROM p WHERE valid_to < '{MIGRATION_START}'
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mdrecon.functions.numbers import as_number, nan_to_null, pass_rate
 from mdrecon.operators.checks import CHECK_COLUMNS, Check, RowCheck, UniqueKey, pair_stats
+from mdrecon.operators.sketches import distribution_shifts
 from mdrecon.plans import presets as P
 from mdrecon.sources.tables import MigrationTables
 
@@ -110,3 +111,13 @@ def wave_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen preset checks over waves 1 to n for every n, and whether wave n improved the
     overall score."""
     return quality_by_wave(MigrationTables(spark, data_dir))
+
+
+def wave_weight_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distribution of net weights moved from each extract wave to the next: near 0 for
+    waves of a kind, near 1 for a wave delivered in another unit. An estimate, off by less than 0.01."""
+    weights = MigrationTables(spark, data_dir).src_mara.select(
+        "batch_id", as_number("ntgew").alias("weight")).where(F.col("weight") > 0)
+    return distribution_shifts(weights, "batch_id", "weight").select(
+        "batch_id", F.col("previous").alias("previous_batch_id"), F.col("count").alias("weights"),
+        "shift")

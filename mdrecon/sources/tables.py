@@ -90,6 +90,11 @@ T001W = TableSpec(
     (("werks", "string"), ("name1", "string"), ("land1", "string"), ("ort01", "string")),
     ("werks",),
 )
+PLANT_STATUS = TableSpec(
+    "plant_status",
+    (("werks", "string"), ("bukrs", "string"), ("valid_from", "string"), ("valid_to", "string")),
+    ("werks",),
+)
 
 TARGET_SPECS: dict[str, TableSpec] = {s.name: s for s in (MARA, MAKT, MARC, KNA1)}
 SOURCE_NAMES: dict[str, str] = {name: f"src_{name}" for name in TARGET_SPECS}
@@ -192,6 +197,10 @@ class MigrationTables:
     def t001w(self) -> DataFrame:
         return load_target(self.spark, table_path(self.data_dir, T001W.name), T001W)
 
+    @cached_property
+    def plant_status(self) -> DataFrame:
+        return load_target(self.spark, table_path(self.data_dir, PLANT_STATUS.name), PLANT_STATUS)
+
     def as_dict(self) -> Mapping[str, DataFrame]:
         """The eight migration tables by name, each loaded only when first looked up."""
         return _LazyTables(self)

@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import pytest
 
-from mdrecon.plans import custom_suite, customers, cutover, extracts, profiling, reconciliation
-from mdrecon.plans import report, suggestions, suite, weights
+from mdrecon.plans import causes, custom_suite, customers, cutover, extracts, full_diff, history
+from mdrecon.plans import profiling, reconciliation, report, suggestions, suite, weights
 from mdrecon.streaming import jobs as streaming
+from mdrecon.streaming import watch
 from sqlcheck import assert_matches_sql
 
 MODULES = [suite, reconciliation, profiling, extracts, customers, weights, report, cutover,
-           custom_suite, suggestions, streaming]
+           custom_suite, suggestions, streaming, causes, full_diff, history, watch]
 
 
 def _jobs_with_sql():
