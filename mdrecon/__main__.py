@@ -16,13 +16,14 @@ import sys
 
 from mdrecon.plans import causes, custom_suite, customers, cutover, estimates, extracts, full_diff
 from mdrecon.plans import history, profiling, reconciliation, report, suggestions, suite, trends
-from mdrecon.plans import weights
+from mdrecon.plans import structure, weights
 from mdrecon.session import build_session
 from mdrecon.streaming import jobs as streaming
 from mdrecon.streaming import watch
 
 MODULES = (suite, reconciliation, profiling, extracts, estimates, customers, weights, report,
-           cutover, custom_suite, suggestions, trends, full_diff, causes, history, streaming, watch)
+           cutover, custom_suite, suggestions, trends, full_diff, causes, history, structure,
+           streaming, watch)
 
 
 def available_jobs() -> dict:
