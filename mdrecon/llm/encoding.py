@@ -38,9 +38,27 @@ _WORD_SPACE = re.compile(r" (?=\S)")
 _WIDE_SPACE = re.compile(r" (?!\S)")
 
 
+def _as_bytes(token: str, letters: dict[str, int]) -> bytes:
+    return bytes(letters[c] for c in token)
+
+
+@lru_cache(maxsize=2)
+def token_bytes(spec: str) -> dict[int, bytes]:
+    """The bytes of each token id, special ones included."""
+    model, letters = json.loads(spec), _byte_letters()
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
+    tokens = {i: _as_bytes(t, letters) for t, i in model["model"]["vocab"].items() if t not in special}
+    return tokens | {i: t.encode() for t, i in special.items()}
+
+
+def decode(ids: bytes, tokens: dict[int, bytes]) -> str:
+    """The text of packed ids. Bytes that form no character become U+FFFD; unknown ids are skipped."""
+    return b"".join([tokens.get(i, b"") for i in array("I", ids)]).decode("utf-8", "replace")
+
+
 class Codec(dict):
-    """Encodes texts and decodes ids as the tokenizer's library does, with nothing added at the ends,
-    cut or padded. Ids are packed as little-endian unsigned 32-bit integers.
+    """Encodes texts as the tokenizer's library does, with nothing added at the ends, cut or padded. Ids
+    are packed as little-endian unsigned 32-bit integers.
 
     As a mapping: a chunk between two spaces -> the ids of the first space and the chunk.
     """
@@ -52,13 +70,11 @@ class Codec(dict):
         if kind != ("BPE", "ByteLevel") or model.get("normalizer"):
             raise ValueError(f"a byte-level BPE tokenizer is needed, not {kind}")
         letters = _byte_letters()
-        as_bytes = lambda token: bytes(letters[c] for c in token)
+        as_bytes = lambda token: _as_bytes(token, letters)
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.find_special = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         vocabulary = {t: i for t, i in model["model"]["vocab"].items() if t not in self.special}
         self.ids = {as_bytes(t): i for t, i in vocabulary.items()}
-        self.tokens = {i: t for t, i in self.ids.items()}
-        self.tokens |= {i: t.encode() for t, i in self.special.items()}
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"]]
         self.ranks = {(as_bytes(a), as_bytes(b)): i for i, (a, b) in enumerate(merges)}
         #: the byte pairs that some token has side by side; all others are certain cuts
@@ -68,17 +84,17 @@ class Codec(dict):
     def _merge(self, fragment: bytes) -> list[bytes]:
         """The tokens of a fragment: of all pairs side by side the one of the lowest rank merges
         first, the leftmost of equals."""
-        parts, none = [fragment[i:i + 1] for i in range(len(fragment))], len(self.ranks)
-        rank = lambda i: self.ranks.get((parts[i], parts[i + 1]), none)
-        ranks = [rank(i) for i in range(len(parts) - 1)]
+        rank, none = self.ranks.get, len(self.ranks)
+        parts = [fragment[i:i + 1] for i in range(len(fragment))]
+        ranks = [rank(pair, none) for pair in zip(parts, parts[1:], strict=False)]
         while ranks and (least := min(ranks)) < none:
             i = ranks.index(least)
-            parts[i] += parts.pop(i + 1)
+            merged = parts[i] = parts[i] + parts.pop(i + 1)
             del ranks[i]
             if i:
-                ranks[i - 1] = rank(i - 1)
+                ranks[i - 1] = rank((parts[i - 1], merged), none)
             if i < len(ranks):
-                ranks[i] = rank(i)
+                ranks[i] = rank((merged, parts[i + 1]), none)
         return parts
 
     def _merge_long(self, fragment: bytes) -> list[bytes]:
@@ -150,12 +166,6 @@ class Codec(dict):
             at = m.end()
         return b"".join([*out, self._plain(text[at:])])
 
-    def decode(self, ids: bytes) -> str:
-        """The text of packed ids. Bytes that form no character become U+FFFD; unknown ids are
-        skipped."""
-        known = self.tokens
-        return b"".join([known.get(i, b"") for i in array("I", ids)]).decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def _codec(spec: str) -> Codec:
@@ -167,22 +177,29 @@ def _spec(docs: DataFrame, tokenizer_file: str):
         return docs.sparkSession.sparkContext.broadcast(f.read())
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text",
-                 ids: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids",
+                 restored: str | None = None) -> DataFrame:
     """Add the column ``ids``: the token ids of a text, packed as little-endian unsigned 32-bit
-    integers, the form in which training reads them.
+    integers, the form in which training reads them. ``restored`` names a further column for the text
+    decoded from these ids, by which the encoding can be verified in the same pass.
 
-    A null or empty text has no ids (an empty value, never null). Other columns stay as they are; a
-    column already called ``ids`` is replaced.
+    A null or empty text has no ids (an empty value, never null). Other columns stay as they are; those
+    already called like a result are replaced.
     """
     spec = _spec(docs, tokenizer_file)
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("ids binary, restored string")
+    def encode(texts: pd.Series) -> pd.DataFrame:
         codec = _codec(spec.value)
-        return pd.Series([codec.encode(t or "") for t in texts], dtype=object)
+        packed = [codec.encode(t or "") for t in texts]
+        tokens = token_bytes(spec.value) if restored else {}
+        return pd.DataFrame({"ids": pd.Series(packed, dtype=object), "restored": pd.Series(
+            [decode(p, tokens) if restored else None for p in packed], dtype=object)})
 
-    return docs.withColumn(ids, encode(F.col(text)))
+    # Spark may compute a deterministic column again for each of its uses, which would double the work
+    both = docs.select("*", encode.asNondeterministic()(F.col(text)).alias("_encoded"))
+    added = {ids: F.col("_encoded.ids")} | ({restored: F.col("_encoded.restored")} if restored else {})
+    return both.withColumns(added).drop("_encoded")
 
 
 def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str = "ids",
@@ -192,11 +209,11 @@ def decode_ids(docs: DataFrame, tokenizer_file: str, ids: str = "ids",
     spec = _spec(docs, tokenizer_file)
 
     @F.pandas_udf("string")
-    def decode(packed: pd.Series) -> pd.Series:
-        codec = _codec(spec.value)
-        return pd.Series([codec.decode(p or b"") for p in packed], dtype=object)
+    def restore(packed: pd.Series) -> pd.Series:
+        tokens = token_bytes(spec.value)
+        return pd.Series([decode(p or b"", tokens) for p in packed], dtype=object)
 
-    return docs.withColumn(text, decode(F.col(ids)))
+    return docs.withColumn(text, restore(F.col(ids)))
 
 
 def document_encodings(spark: SparkSession, data_dir: str,
@@ -207,8 +224,7 @@ def document_encodings(spark: SparkSession, data_dir: str,
     variable TOKENIZER_DIR names."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = encode_texts(docs, path).select("doc_id", "ids")
-    return decode_ids(encoded, path, text="decoded").select(
+    return encode_texts(docs, path, restored="decoded").select(
         "doc_id",
         (F.octet_length("ids") / ID_BYTES).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

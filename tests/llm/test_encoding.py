@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mdrecon.llm.encoding import SHORT, Codec, decode_ids, document_encodings, encode_texts
+from mdrecon.llm.encoding import SHORT, Codec, decode, decode_ids, document_encodings
+from mdrecon.llm.encoding import encode_texts, token_bytes
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PARTS = ["a", "the", " the", "ing", "'s", "'ll", "'", " ", "  ", "\n", "\t", "\x0b", "\xa0", "　",
@@ -30,7 +31,13 @@ def codec():
         return Codec(f.read())
 
 
-def test_ids_equal_those_of_the_library(library, codec, odd_texts):
+@pytest.fixture(scope="module")
+def tokens():
+    with open(PATH, encoding="utf-8") as f:
+        return token_bytes(f.read())
+
+
+def test_ids_equal_those_of_the_library(library, codec, tokens, odd_texts):
     rng = random.Random(11)
     texts = ["".join(rng.choices(PARTS, k=rng.randint(0, 25))) for _ in range(5000)]
     texts += [t or "" for t in odd_texts] + ["a" * 30_000, "xy" * SHORT, " " * 9_999, "\n\t" * 999]
@@ -38,15 +45,15 @@ def test_ids_equal_those_of_the_library(library, codec, odd_texts):
                               strict=True):
         packed = codec.encode(text)
         assert np.frombuffer(packed, "<u4").tolist() == expected.ids, repr(text[:80])
-        assert codec.decode(packed) == text
+        assert decode(packed, tokens) == text
 
 
-def test_ids_that_cut_a_character_decode_as_the_library_does(library, codec):
+def test_ids_that_cut_a_character_decode_as_the_library_does(library, tokens):
     rng = random.Random(12)
     for _ in range(2000):
         ids = [rng.randrange(50_257) for _ in range(6)]
         expected = library.decode(ids, skip_special_tokens=False)
-        assert codec.decode(np.array(ids, "<u4").tobytes()) == expected
+        assert decode(np.array(ids, "<u4").tobytes(), tokens) == expected
 
 
 def test_no_token_spans_a_certain_cut(codec):
