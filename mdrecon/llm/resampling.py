@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mdrecon.llm.tables import read_table
@@ -34,8 +35,8 @@ BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SLICE_BYTES = 1 << 20
 #: Gains and scores are whole thousandths.
 SCALE = 1000
-#: Documents among which one task finds the order of the scores.
-RANGE_DOCUMENTS = 1_000_000
+#: Spark's increasing ids hold the partition above so many bits, and the place within it below.
+PLACE_BITS = 33
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -138,29 +139,23 @@ def gumbel_noise(doc_id: str | Column, seed: int) -> Column:
     return F.floor(-SCALE * F.log(-F.log((head + 0.5) / float(1 << 32))))
 
 
-def _ranks(scored: DataFrame, drawn: int, documents: int) -> DataFrame:
-    """``(doc_id, rank)`` of the ``drawn`` highest scores, ties to the smaller id.
+def _ranks(scored: DataFrame, percent: int) -> DataFrame:
+    """``(row, rank)`` of the given share of highest scores, ties to the smaller id.
 
-    Scores are cut into ranges. Counting them shows which ranges are drawn from and at which rank
-    each begins, so that every range is sorted on its own.
+    Spark sorts all scores into successive partitions. A row's rank is its place in its partition
+    plus the sizes of the partitions before; only those sizes pass through the driver.
     """
-    parts = math.ceil(documents / RANGE_DOCUMENTS)
-    cuts = sorted(set(scored.approxQuantile("score", [k / parts for k in range(1, parts)],
-                                            0.1 / parts) if parts > 1 else []))
-    place = F.lit(0)
-    for cut in cuts:
-        place = place + (F.col("score") >= int(cut)).cast("int")
-    ranged = scored.withColumn("range", place)
-    before, begins = 0, []
-    for r in sorted(ranged.groupBy("range").count().collect(), reverse=True):
-        if before < drawn:
-            begins.append((r["range"], before))
-        before += r["count"]
-    begins = scored.sparkSession.createDataFrame(begins, "range int, before long")
-    within = Window.partitionBy("range").orderBy(F.desc("score"), "doc_id", "row")
-    return (ranged.join(F.broadcast(begins), "range")
-            .withColumn("rank", F.col("before") + F.row_number().over(within))
-            .where(F.col("rank") <= drawn).select("row", "rank"))
+    ordered = (scored.orderBy(F.desc("score"), "doc_id", "row")
+               .select("row", F.monotonically_increasing_id().alias("place")).checkpoint())
+    part = F.shiftright("place", PLACE_BITS).alias("part")
+    sizes = sorted(ordered.groupBy(part).count().collect())
+    drawn = sum(r["count"] for r in sizes) * percent // 100
+    begins = list(accumulate((r["count"] for r in sizes), initial=0))
+    begins = scored.sparkSession.createDataFrame(
+        [(r["part"], at) for r, at in zip(sizes, begins, strict=False)], "part long, before long")
+    rank = F.col("before") + F.col("place") - F.shiftleft("part", PLACE_BITS) + 1
+    return (ordered.withColumn("part", part).join(F.broadcast(begins), "part")
+            .select("row", rank.alias("rank")).where(F.col("rank") <= drawn))
 
 
 def resample(docs: DataFrame, target: DataFrame, percent: int = 5, min_words: int = 20,
@@ -183,9 +178,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, min_words: in
               .withColumn("score", F.col("weight") + gumbel_noise("doc_id", seed))
               .withColumn("row", F.monotonically_increasing_id())
               .checkpoint())
-    able = scored.where(F.col("n_words") >= min_words)
-    documents = able.count()
-    ranks = _ranks(able, documents * percent // 100, documents)
+    ranks = _ranks(scored.where(F.col("n_words") >= min_words), percent)
     return scored.join(ranks, "row", "left").drop("row")
 
 

@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from made_up import made_up_text
-from mdrecon.llm import resampling
 from mdrecon.llm.resampling import document_resampling, resample
 
 CAPITALS = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -54,15 +53,17 @@ def texts(odd_texts):
     return [*odd_texts, *made, *made[:40], "One-two, THREE\x00four; 5", "ÀB àb"]
 
 
-@pytest.mark.parametrize("range_documents", [10**6, 50])
-def test_rows_equal_the_slow_version(corpus, texts, write_tables, tmp_path, monkeypatch,
-                                     range_documents):
-    monkeypatch.setattr(resampling, "RANGE_DOCUMENTS", range_documents)
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_rows_equal_the_slow_version(spark, corpus, texts, write_tables, tmp_path, coalesce):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, coalesce)  # one partition of scores, or several
     target = texts[60:90]
     folder = write_tables(tmp_path, documents=corpus(texts), benchmark=corpus(target))
-    result = document_resampling(corpus([""]).sparkSession, folder)
+    result = document_resampling(spark, folder)
     assert result.columns == ["doc_id", "n_features", "weight", "score", "rank"]
     assert {r["doc_id"]: list(r)[1:] for r in result.collect()} == expected_rows(texts, target)
+    spark.conf.set(setting, before)
 
 
 def test_documents_like_the_target_are_drawn(corpus):
