@@ -1,4 +1,4 @@
-"""Full comparison of all four tables with the latest source versions."""
+"""Full comparisons of target tables with the source: against the latest versions, and row by row."""
 
 from __future__ import annotations
 
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from mdrecon.functions.numbers import as_number
 from mdrecon.functions.text import rtrim_spaces
+from mdrecon.operators.digests import copy_differences
 from mdrecon.operators.extracts import latest_rows
 from mdrecon.plans.reconciliation import DESCRIPTION_WIDTH
 from mdrecon.plans.suite import TYPED_MARA_SQL, as_number_sql
-from mdrecon.sources.tables import TARGET_SPECS, MigrationTables
+from mdrecon.sources.tables import MARC, TARGET_SPECS, MigrationTables
 
 #: Columns that are not compared as stored, with the forms of the source and the target value.
 FORMS = {
@@ -100,3 +101,19 @@ SELECT '{spec.label}' AS table_name, * FROM (
 
 
 MIGRATION_DIFF_SQL = "\nUNION ALL ".join(map(_diff_sql, TARGET_SPECS))
+
+
+def range_digest_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant rows that the source extracts and the target don't hold equally often, with both counts:
+    rows lost, changed or loaded twice. Key ranges with equal contents are compared by digest alone."""
+    tables = MigrationTables(spark, data_dir)
+    return copy_differences(tables.src_marc.select(*MARC.column_names), tables.marc, MARC.keys,
+                            ("source_rows", "target_rows"))
+
+
+RANGE_DIGEST_DIFF_SQL = """
+SELECT matnr, werks, dismm, beskz, count(*) FILTER (s) AS source_rows, count(*) FILTER (NOT s) AS target_rows
+FROM (SELECT matnr, werks, dismm, beskz, true AS s FROM src_marc
+      UNION ALL SELECT matnr, werks, dismm, beskz, false FROM marc)
+GROUP BY matnr, werks, dismm, beskz
+HAVING count(*) FILTER (s) <> count(*) FILTER (NOT s)"""
