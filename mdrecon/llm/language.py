@@ -71,10 +71,10 @@ def learn_dictionaries(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     """A dictionary for each non-null value of ``lang``, from at most ``per_language`` documents
     (those with the lowest id hashes)."""
     known = docs.where(F.col("lang").isNotNull() & (F.trim("text") != ""))
-    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
-    rows = sample_by_class(known, known.select("doc_id", F.col("lang").alias("label")),
-                           per_language, languages) if languages else []
-    return {x: build_dictionary([r["text"] for r in rows if r["label"] == x]) for x in languages}
+    texts: dict[str, list[str]] = {}
+    for r in sample_by_class(known, known.select("doc_id", F.col("lang").alias("label")), per_language):
+        texts.setdefault(r["label"], []).append(r["text"])
+    return {x: build_dictionary(texts[x]) for x in sorted(texts)}
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text",

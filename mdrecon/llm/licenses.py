@@ -10,10 +10,14 @@ notice fills more of its windows and lies in several of them.
 
 Notices of different versions of a license share most of their shingles. Each place in a text counts
 for the notice that fits it best, and of equally good ones for the longest.
+
+Source files often name their license in a tag, ``SPDX-License-Identifier: GPL-2.0-or-later OR MIT``. Such
+a tag is too short for shingles and has a fixed form, so it is read as it stands.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,27 +28,27 @@ from pyspark.sql import DataFrame, SparkSession
 from mdrecon.llm.tables import read_table
 from mdrecon.llm.words import Words, groups, hash_words, mix
 
-#: Notices by license, as their authors ask for them to be written.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "MIT (permission)": "Permission is hereby granted, free of charge, to any person obtaining a "
-                        "copy of this software and associated documentation files",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are "
-           "permitted provided that the following conditions are met",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with "
-           "or without fee is hereby granted",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL (program)": "This program is free software: you can redistribute it and/or modify it "
-                     "under the terms of the GNU General Public License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, "
-               "v. 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY (work)": "This work is licensed under a Creative Commons Attribution 4.0 International "
-                    "License",
-}
+#: Licenses and their notices, as their authors ask for them to be written.
+NOTICES = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("MIT", "Released under the MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a "
+            "copy of this software and associated documentation files"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are "
+            "permitted provided that the following conditions are met"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with "
+            "or without fee is hereby granted"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL", "This program is free software: you can redistribute it and/or modify it "
+            "under the terms of the GNU General Public License"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, "
+                "v. 2.0"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International "
+                  "License"),
+]
 
 #: Names of licenses, as they follow one of the ``PHRASES``. Those without a version stand for
 #: texts that give none, or one that is not listed.
@@ -90,7 +94,7 @@ LICENSES = {
        for v in ("2.0", "2.5", "3.0", "4.0")},
 }
 PHRASES = ("licensed under", "released under", "distributed under", "available under",
-           "published under", "provided under", "covered by", "SPDX-License-Identifier:")
+           "published under", "provided under", "covered by")
 
 _GNU = ("is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
         "as published by the Free Software Foundation, either version {} of the License")
@@ -120,6 +124,12 @@ PASSAGES = [
              "commercial applications, and to alter it and redistribute it freely"),
 ]
 
+#: A tag with its expression: identifiers joined by AND and OR, with exceptions after WITH.
+TAG = re.compile(rb"(?i:SPDX-License-Identifier):[ \t]*"
+                 rb"((?:\([ \t]*)*[\w.+:-]+(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+[\w.+:-]+)*)")
+_EXCEPTION = re.compile(rb"\bWITH[ \t(]+[\w.+:-]+")
+_IDENTIFIER = re.compile(rb"[\w.+:-]+")
+
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 #: Shingles in half a window; windows overlap by half.
@@ -164,7 +174,10 @@ def known_notices() -> list[tuple[str, str]]:
              for phrase in PHRASES]
     long_enough = [(name, text) for name, text in named
                    if len(hash_words([text.encode()], plain=True).hashes) >= SHINGLE_WORDS]
-    return [*NOTICES.items(), *PASSAGES, *long_enough]
+    return [*NOTICES, *PASSAGES, *long_enough]
+
+
+_SPELLING = {name.lower(): name for name, _ in known_notices()}
 
 
 def index_notices(notices: Iterable[tuple[str, str]]) -> Notices:
@@ -226,15 +239,31 @@ def find_notices(texts: Sequence[bytes], index: Notices,
     return found
 
 
+def tagged_licenses(text: bytes) -> dict[str, int]:
+    """Licenses named in the tags of a text, with the byte at which the first tag of each begins.
+
+    Versions count, but not whether later ones are allowed too: ``GPL-2.0-or-later``, ``GPL-2.0-only`` and
+    ``GPL-2.0+`` are ``GPL-2.0``. Licenses that have no notice here are named as in the tag.
+    """
+    found: dict[str, int] = {}
+    for tag in TAG.finditer(text):
+        for name in _IDENTIFIER.findall(_EXCEPTION.sub(b"", tag[1])):
+            plain = re.sub(r"(-or-later|-only|\+)$", "", name.decode().rstrip(".:-"), flags=re.IGNORECASE)
+            if plain.upper() not in ("", "AND", "OR", "NONE", "NOASSERTION"):
+                found.setdefault(_SPELLING.get(plain.lower(), plain), tag.start())
+    return found
+
+
 def license_notices(docs: DataFrame, notices: dict[str, str] | None = None,
                     min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """Rows ``(doc_id, license, containment, first_word)`` for each license in each document.
 
     Case and ASCII punctuation don't matter. ``first_word`` counts words from 0 at the best place;
-    of equally good ones the first is given. Null and empty texts hold no notice.
+    of equally good ones the first is given. A license named only in a tag has containment 1 and the
+    place of its tag; tags are left alone if ``notices`` are given. Null and empty texts hold no notice.
     """
     index = docs.sparkSession.sparkContext.broadcast(
-        index_notices(notices.items() if notices else known_notices()))
+        index_notices(known_notices() if notices is None else notices.items()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,6 +271,11 @@ def license_notices(docs: DataFrame, notices: dict[str, str] | None = None,
             for texts in groups([t or b"" for t in
                                  batch.column("text").cast(pa.binary()).to_pylist()]):
                 found = find_notices(texts, index.value, min_containment)
+                for k, text in enumerate(texts if notices is None else ()):
+                    for name, start in tagged_licenses(text).items():
+                        if found.get((k, name), (0,))[0] < 1:
+                            before = hash_words([text[:start]], plain=True)
+                            found[k, name] = 1.0, len(before.hashes)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array([at + t for t, _ in found], pa.int64())),
                      pa.array([name for _, name in found], pa.string()),

@@ -113,7 +113,7 @@ def test_common_subsequence():
 def test_license_notices(corpus, odd_texts):
     rng = random.Random(12)
     texts, expected = list(odd_texts), set()
-    for name, notice in licenses.NOTICES.items():
+    for name, notice in licenses.NOTICES:
         for shape in (notice, notice.upper() + ".", notice.replace(" ", "\n", 3)):
             expected.add((len(texts), name))
             texts.append(f"{made_up_text(rng, rng.randint(0, 60))} {shape} {made_up_text(rng, 40)}")
@@ -140,3 +140,45 @@ def test_usual_wordings_and_versions_of_licenses(corpus):
     texts = [f"{made_up_text(rng, 20)} {w} {made_up_text(rng, 20)}" for w in wordings]
     found = sorted((r.doc_id, r.license) for r in licenses.license_notices(corpus(texts)).collect())
     assert found == list(enumerate(wordings.values()))
+
+
+def test_license_tags(corpus):
+    lines = {  # made up for the test
+        "// SPDX-License-Identifier: MIT": {"MIT"},
+        "# spdx-license-identifier: apache-2.0\nimport os": {"Apache-2.0"},
+        "/* SPDX-License-Identifier: GPL-3.0-or-later */": {"GPL-3.0"},
+        "SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0 OR MIT) AND BSD-3-Clause":
+            {"GPL-2.0", "MIT", "BSD-3-Clause"},
+        "SPDX-License-Identifier: LGPL-2.1+. Or so it says": {"LGPL-2.1"},
+        "SPDX-License-Identifier: MIT\nor else": {"MIT"},
+        "SPDX-License-Identifier: LicenseRef-own or\nSPDX-License-Identifier: MIT": {"LicenseRef-own", "MIT"},
+        "SPDX-License-Identifier:": set(),
+        "SPDX-License-Identifier: NONE": set(),
+    }
+    texts = [f"one two-three {line}" for line in lines]
+    rows = licenses.license_notices(corpus(texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in rows) == [
+        (k, name) for k, names in enumerate(lines.values()) for name in sorted(names)]
+    assert {(r.first_word, r.containment) for r in rows if r.doc_id < 6} == {(3, 1.0)}
+
+
+def test_a_license_has_one_name_in_whole_texts_notices_and_tags(corpus):
+    texts = ["Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+             "software and associated documentation files (the \"Software\"), to deal in the Software "
+             "without restriction", "Released under the MIT License", "SPDX-License-Identifier: MIT",
+             "The MIT License. SPDX-License-Identifier: MIT. Released under the MIT License."]
+    rows = licenses.license_notices(corpus(texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in rows) == [(k, "MIT") for k in range(4)]
+
+
+def test_dictionaries_of_many_languages_take_as_many_jobs_as_those_of_few(spark):
+    context, jobs = spark.sparkContext, []
+    for kinds in (4, 40):
+        docs = spark.createDataFrame([(k, f"text {k}", f"l{k % kinds}") for k in range(400)],
+                                     "doc_id long, text string, lang string")
+        context.setJobGroup(f"languages-{kinds}", "")
+        found = language.learn_dictionaries(docs, per_language=3)
+        context.setJobGroup("other", "")
+        assert len(found) == kinds and all(d.count(b"text") == 3 for d in found.values())
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"languages-{kinds}")))
+    assert jobs[0] == jobs[1] > 0
