@@ -6,7 +6,8 @@
    The space has a dimension for each item, so that no item loses a part of its row in it.
 3. **Search.** Documents are cut into overlapping passages. Each passage is projected into the
    space, where its product with an item's row tells how much of the item it covers, whatever else
-   it holds. Items are a stated query set, worked through in blocks of bounded size.
+   it holds. Items are a stated query set in blocks of bounded size, each with a space of its own. A
+   pass over the corpus serves as many blocks as fit in memory.
 4. **Check.** For each candidate, the longest common subsequence of words says how much of the item
    stands in the text in its order. A nearly complete item is a leak. A partial one may be a
    paraphrase: it counts if the answer is there too, or, for an item without an answer, most of its
@@ -30,8 +31,10 @@ from mdrecon.llm.words import Words, groups, hash_words
 BUCKET_BITS = 17
 #: A passage is two neighbouring steps of so many words.
 STEP_WORDS = 32
-#: Items searched for in one pass over the corpus, on average. Their space has as many dimensions.
+#: Items that share a space, on average. It has as many dimensions.
 BLOCK_ITEMS = 256
+#: Bytes of the spaces searched in one pass over the corpus; a block beyond that starts another pass.
+PASS_BYTES = 128 << 20
 #: Share of an item's words, in order, that makes a leak, and a paraphrase that has the answer.
 LEAK, PARAPHRASE = 0.75, 0.5
 #: For items without an answer: how many of the rarest words are looked for, and the share needed.
@@ -166,8 +169,8 @@ class Item:
 @dataclass
 class Index:
     """Items in the latent space. ``place[b]`` is the row of bucket b in ``space``, or -1 for the
-    last row, which is 0; the rows are multiplied by the buckets' weights. ``vectors`` are scaled so that a passage's product
-    with one is at least 1 if it holds the whole item; candidates reach ``least``."""
+    last row, which is 0; the rows are multiplied by the buckets' weights. ``vectors`` are scaled so that a
+    passage's product with one is at least 1 if it holds the whole item; candidates reach ``least``."""
 
     items: list[Item]
     weights: np.ndarray
@@ -277,10 +280,9 @@ def candidates(words: Words, index: Index) -> Iterator[tuple[int, int, int, floa
                float(covered[passage, item] * index.lengths[item] / np.sqrt(norms[passage])))
 
 
-def find_leaks(texts: list[bytes], index: Index) -> dict[tuple[int, int], tuple[float, float]]:
+def find_leaks(words: Words, index: Index) -> dict[tuple[int, int], tuple[float, float]]:
     """``(text, item) -> (share of the item's words found in order, cosine)`` of all leaks."""
     found: dict[tuple[int, int], tuple[float, float]] = {}
-    words = hash_words(texts, plain=True)
     buckets = _buckets(words.hashes)
     for text, k, start, cosine in candidates(words, index):
         item = index.items[k]
@@ -316,30 +318,38 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     kind = f"doc_id {types[0]}, item_id {types[1]}, overlap double, cosine double"
     blocks = -(-items.where(F.trim("text") != "").count() // BLOCK_ITEMS)
     weights = inverse_frequencies(docs) if blocks else None
-    out = spark.createDataFrame([], kind)
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        if not own.where(F.col("text").rlike(r"[\p{L}\p{N}]")).head(1):
-            continue
-        index = spark.sparkContext.broadcast(build_index(own, weights))
+    item_type = {"bigint": pa.int64(), "int": pa.int32()}.get(types[1], pa.string())
+
+    def search(indexes: list[Index]) -> DataFrame:
+        shared = spark.sparkContext.broadcast(indexes)  # about PASS_BYTES at most
 
-        def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 at = 0
                 for texts in groups(_column(batch, "text")):
-                    leaks = find_leaks(texts, index.value)
-                    ids = batch.column("doc_id").take(
-                        pa.array([at + t for t, _ in leaks], type=pa.int64()))
+                    words = hash_words(texts, plain=True)
+                    leaks = [(at + text, index.items[k].item_id, *found) for index in shared.value
+                             for (text, k), found in find_leaks(words, index).items()]
+                    rows, ids, overlaps, cosines = zip(*leaks, strict=True) if leaks else [()] * 4
                     yield pa.RecordBatch.from_arrays(
-                        [ids, pa.array([index.value.items[k].item_id for _, k in leaks]).cast(item_type),
-                         *(pa.array([v[i] for v in leaks.values()], type=pa.float64())
-                           for i in (0, 1))],
+                        [batch.column("doc_id").take(pa.array(rows, pa.int64())),
+                         pa.array(ids).cast(item_type), pa.array(overlaps, pa.float64()),
+                         pa.array(cosines, pa.float64())],
                         names=["doc_id", "item_id", "overlap", "cosine"])
                     at += len(texts)
 
-        item_type = {"bigint": pa.int64(), "int": pa.int32()}.get(types[1], pa.string())
-        out = out.unionByName(docs.select("doc_id", "text").mapInArrow(search, kind))
-    return out
+        return docs.select("doc_id", "text").mapInArrow(run, kind)
+
+    out, waiting = spark.createDataFrame([], kind), []
+    for block in range(blocks):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        if not own.where(F.col("text").rlike(r"[\p{L}\p{N}]")).head(1):
+            continue
+        index = build_index(own, weights)
+        if waiting and sum(i.space.nbytes for i in [*waiting, index]) > PASS_BYTES:
+            out, waiting = out.unionByName(search(waiting)), []
+        waiting.append(index)
+    return out.unionByName(search(waiting)) if waiting else out
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,14 +84,17 @@ def test_leaks_and_paraphrases(spark, corpus, odd_texts):
     assert contamination.contaminated(corpus(texts).limit(0), benchmark).count() == 0
 
 
-def test_copies_of_many_items_are_found(spark, corpus):
+@pytest.mark.parametrize("pass_bytes, passes", [(contamination.PASS_BYTES, 1), (1, 5)])
+def test_copies_of_many_items_are_found(spark, corpus, monkeypatch, pass_bytes, passes):
+    monkeypatch.setattr(contamination, "PASS_BYTES", pass_bytes)
     rng = random.Random(10)
     items = [made_up_text(rng, rng.randint(12, 50)) for _ in range(1100)]
     texts = [f"{made_up_text(rng, rng.randint(0, 60))} {t} {made_up_text(rng, 40)}" for t in items]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    found = {(r.doc_id, r.item_id) for r in
-             contamination.contaminated(corpus(texts), benchmark).collect()}
-    assert found == {(k, k) for k in range(len(items))}
+    leaks = contamination.contaminated(corpus(texts), benchmark)
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(k, k) for k in range(len(items))}
+    plan = leaks._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == passes
 
 
 def test_widely_copied_items_are_found(spark, corpus):
