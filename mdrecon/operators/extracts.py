@@ -9,6 +9,8 @@ the result does not depend on arrival order.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,9 +73,16 @@ def extend_history(history: DataFrame, rows: DataFrame, key: str, columns: Seque
 
 def value_changes(df: DataFrame, key: str, columns: Sequence[str], wave: str) -> DataFrame:
     """Per non-NULL key and column holding more than one distinct value across its rows (NULL
-    counting as one value): the number of values and of distinct waves of the key."""
+    counting as one value): the number of values and of distinct waves of the key.
+
+    Few keys change, so these are found first, by the smallest and largest value of each column; only
+    their rows are taken apart by column and counted."""
+    rows = df.select(key, wave, *columns).where(F.col(key).isNotNull())
+    several = [(F.min(c) != F.max(c)) | F.count(c).between(1, F.count(F.lit(1)) - 1) for c in columns]
+    changed = rows.groupBy(key).agg(F.coalesce(reduce(or_, several), F.lit(False)).alias("_changed"))
     per = (
-        cells(df.where(F.col(key).isNotNull()), columns, keys=[key, wave])
+        cells(rows.join(changed.where("_changed").select(key), key, "left_semi"), columns,
+              keys=[key, wave])
         .groupBy(key, "column_name")
         .agg(
             (F.countDistinct("value") + F.max(F.col("value").isNull().cast("int")))

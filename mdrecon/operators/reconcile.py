@@ -220,14 +220,6 @@ def weight_differences(
     return out.select(*cols)
 
 
-def _unpivot(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    cells = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-          for c in columns]
-    )
-    return df.select(*keys, F.inline(cells))
-
-
 def field_differences(
     source: DataFrame,
     target: DataFrame,
@@ -241,24 +233,25 @@ def field_differences(
     Values differ when exactly one is NULL or both are non-NULL and not identical (after the
     optional ``source_form`` / ``target_form`` column functions). Returns ``keys,
     column_name, source_value, target_value`` as stored, one row per differing pair. Both
-    sides are reduced to counts per key, column and value before the join, so repeated rows
-    and re-extractions with equal values are compared once.
+    sides are reduced to counts per key and compared values before the join, so repeated rows
+    and re-extractions with equal values are compared once. Whole rows are joined, and only
+    differing values become rows of their own.
     """
     keys = list(keys)
 
     def counted(df: DataFrame, side: str) -> DataFrame:
-        return (
-            _unpivot(df.where(_all_not_null(keys)), keys, columns)
-            .groupBy(*keys, "column_name", "value")
-            .agg(F.count(F.lit(1)).alias(f"_n_{side}"))
-            .withColumnRenamed("value", f"{side}_value")
-        )
-
-    s = counted(source, "source")
-    t = counted(target, "target")
-    sv = source_form(F.col("source_value")) if source_form else F.col("source_value")
-    tv = target_form(F.col("target_value")) if target_form else F.col("target_value")
-    joined = s.join(t, keys + ["column_name"]).where(~sv.eqNullSafe(tv))
-    return repeat_rows(joined, F.col("_n_source") * F.col("_n_target")).select(
-        *keys, "column_name", "source_value", "target_value"
-    )
+        values = [F.col(c).cast("string").alias(f"_{side}_{c}") for c in columns]
+        rows = df.where(_all_not_null(keys)).select(*keys, *values)
+        return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(f"_n_{side}"))
+
+    def difference(c: str) -> Column:
+        s, t = F.col(f"_source_{c}"), F.col(f"_target_{c}")
+        same = (source_form(s) if source_form else s).eqNullSafe(target_form(t) if target_form else t)
+        return F.when(~same, F.struct(F.lit(c).alias("column_name"), s.alias("source_value"),
+                                      t.alias("target_value")))
+
+    pairs = counted(source, "source").join(counted(target, "target"), keys)
+    cells = pairs.select(*keys, (F.col("_n_source") * F.col("_n_target")).alias("_n"),
+                         F.array_compact(F.array(*map(difference, columns))).alias("_cells"))
+    return repeat_rows(cells.select(*keys, "_n", F.inline("_cells")), F.col("_n")).select(
+        *keys, "column_name", "source_value", "target_value")
