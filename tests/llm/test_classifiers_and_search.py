@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from made_up import made_up_text
 from mdrecon.llm import contamination, language, licenses, quality, toxicity
@@ -40,6 +41,21 @@ def test_toxicity_is_learned(labelled):
     assert accuracy(model.scores([b for _, b, _ in test]), [y for *_, y in test]) > 0.95
 
 
+@pytest.mark.parametrize("parts", [1, 5])
+def test_toxicity_is_learned_from_every_label(spark, corpus, parts):
+    """One in fifty insulting texts (made up) has another insult: those whose ids hash highest."""
+    rng, n = random.Random(7), 3400
+    order = [r.id for r in spark.range(n).orderBy(F.xxhash64("id")).collect()]
+    texts = {k: f"{made_up_text(rng, 12)} {('', 'nitwit' if at < 0.98 * n else 'Blockhead')[at % 2]} so"
+             for at, k in enumerate(order)}
+    labels = spark.createDataFrame([(k, at % 2) for at, k in enumerate(order)], "doc_id long, label int")
+    size = {} if parts == 1 else {"part_texts": n // parts}
+    model = toxicity.learn_toxicity(corpus([texts[k] for k in range(n)]), labels, **size)
+    for word, toxic in (("", False), ("nitwit", True), ("blockhead", True)):
+        scores = model.scores([f"{made_up_text(rng, 12)} {word} so".encode() for _ in range(50)])
+        assert accuracy(scores, [toxic] * 50) > 0.9
+
+
 @pytest.mark.parametrize("module, learn, score", [
     (quality, "learn_quality", "score_quality"), (toxicity, "learn_toxicity", "score_toxicity")])
 def test_odd_texts_get_a_score(spark, corpus, odd_texts, module, learn, score):
