@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mdrecon.functions.numbers import as_number, nan_to_null, pass_rate
-from mdrecon.operators.checks import CHECK_COLUMNS, Check, RowCheck, UniqueKey, pair_stats
+from mdrecon.operators.checks import CHECK_COLUMNS, Check, References, RowCheck, UniqueKey
+from mdrecon.operators.checks import pair_stats
 from mdrecon.operators.sketches import distribution_shifts
 from mdrecon.plans import presets as P
 from mdrecon.sources.tables import MigrationTables
@@ -19,61 +21,59 @@ def _result(check: Check, total: Column, failed: Column) -> Column:
                     failed.cast("long").alias("failed_records"))
 
 
-def _entry_results(df: DataFrame, entry: DataFrame, key: str, checks: Sequence[Check],
-                   parents: DataFrame | None = None) -> DataFrame:
-    """Check counts of the rows that enter with each wave (NULL: rows that no wave supplied).
-
-    The table is counted per key before it meets the waves, so a hot key joins as one row. Rows of
-    one key enter together, so repeats and missing parents never change later."""
-    row_checks = [c for c in checks if isinstance(c, RowCheck)]
-    unique = next((c for c in checks if isinstance(c, UniqueKey)), None)
-    failures = [f"_f{i}" for i in range(len(row_checks))]
-    keys = unique.keys if unique else (key,)
-    groups = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(c.failure()).alias(f) for c, f in zip(row_checks, failures)])
-    counts = groups.groupBy(key).agg(
-        F.sum("_n").alias("_n"), F.sum(F.col("_n") - 1).alias("_surplus"),
-        *[F.sum(f).alias(f) for f in failures]).join(entry, key, "left")
-    if parents is not None:
-        counts = counts.join(parents.withColumn("_parent", F.lit(True)), key, "left")
-    results = [_result(c, F.col("_n"), F.col(f)) for c, f in zip(row_checks, failures)]
-    for check in checks:
-        if check is unique:
-            results.append(_result(check, F.col("_n"), F.col("_surplus")))
-        elif check not in row_checks:
-            orphans = F.when(F.col("_parent").isNull(), F.col("_n")).otherwise(0)
-            results.append(_result(check, F.col("_n"), orphans))
-    return counts.select("wave", F.inline(F.array(*results)))
+def _entry_results(source: DataFrame, key: str, targets: Mapping[str, DataFrame],
+                   parent: str | None = None) -> DataFrame:
+    """Check counts of the target rows that enter with each wave, the first that delivered their key
+    (NULL: rows that no wave supplied).
+
+    The keys of the source and of all targets are put below each other and counted once, so that no table
+    is joined and a task holds one row of counts a key. Rows of one key enter together, so repeats and
+    missing parents never change later."""
+    parts = [source.where(F.col(key).isNotNull()).select(key, F.col("batch_id").alias("wave"))]
+    results, sums = [], []
+    for name, df in targets.items():
+        checks = [c for c in P.PRESET_CHECKS if c.table == name]
+        n, surplus = f"_{name}_n", f"_{name}_surplus"
+        failures = {f"_{name}_f{i}": c for i, c in enumerate(checks) if isinstance(c, RowCheck)}
+        unique = next((c.keys for c in checks if isinstance(c, UniqueKey)), (key,))
+        if unique == (key,):
+            parts.append(df.select(key, F.lit(1).alias(n), *[
+                F.when(c.failure(), 1).alias(f) for f, c in failures.items()]))
+            repeated = F.greatest(F.col(n) - 1, F.lit(0))
+        else:
+            parts.append(df.groupBy(*unique).agg(F.count(F.lit(1)).alias(n), *[
+                F.count_if(c.failure()).alias(f) for f, c in failures.items()])
+                .select(key, n, (F.col(n) - 1).alias(surplus), *failures))
+            sums.append(surplus)
+            repeated = F.col(surplus)
+        sums += [n, *failures]
+        columns = {c: F.col(f) for f, c in failures.items()}
+        for c in checks:
+            failed = columns.get(c, repeated)
+            if isinstance(c, References):
+                failed = F.when(F.col(key).isNull() | F.col(f"_{parent}_n").isNull(), F.col(n))
+            results.append((c, F.col(n), failed))
+    counts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(key).agg(
+        F.min("wave").alias("wave"), *[F.sum(c).alias(c) for c in sums])
+    whole = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    waves = counts.groupBy("wave").agg(*[
+        whole(v).alias(f"_{kind}{i}") for i, (_, *both) in enumerate(results)
+        for kind, v in zip(("total", "failed"), both, strict=True)])
+    return waves.select("wave", F.inline(F.array(*[
+        _result(c, F.col(f"_total{i}"), F.col(f"_failed{i}")) for i, (c, *_) in enumerate(results)])))
 
 
 def preset_results_by_entry(tables) -> DataFrame:
     """What each wave added to the counts of the fifteen preset checks. Target rows enter with the
     first wave that delivered their key; those that no wave delivered have a NULL ``wave``."""
-
-    def first_waves(source: DataFrame, key: str) -> DataFrame:
-        return source.where(F.col(key).isNotNull()).groupBy(key).agg(
-            F.min("batch_id").alias("wave"))
-
-    materials = first_waves(tables.src_mara, "matnr")
-    present = tables.mara.where(F.col("matnr").isNotNull()).select("matnr").distinct()
     pairs = pair_stats(tables.src_mara, tables.mara, ["matnr"], ["matnr"], as_number("ntgew"),
                        nan_to_null("ntgew"), by=["batch_id"])
     consistency = pairs.select(F.col("batch_id").alias("wave"), F.inline(F.array(
         _result(P.Q_SOURCE_MARA_PRESENT, F.col("source_rows"), F.col("missing_rows")),
         _result(P.Q_NTGEW_MATCHES, F.col("matched_pairs"), F.col("mismatched_pairs")))))
-
-    def of(table: str) -> list[Check]:
-        return [c for c in P.PRESET_CHECKS if c.table == table]
-
-    return (
-        consistency
-        .unionByName(_entry_results(tables.mara, materials, "matnr", of("mara")))
-        .unionByName(_entry_results(tables.makt, materials, "matnr", of("makt"), present))
-        .unionByName(_entry_results(tables.marc, materials, "matnr", of("marc"), present))
-        .unionByName(_entry_results(tables.kna1, first_waves(tables.src_kna1, "kunnr"), "kunnr",
-                                    of("kna1")))
-    )
+    materials = {name: getattr(tables, name) for name in ("mara", "makt", "marc")}
+    return (consistency.unionByName(_entry_results(tables.src_mara, "matnr", materials, parent="mara"))
+            .unionByName(_entry_results(tables.src_kna1, "kunnr", {"kna1": tables.kna1})))
 
 
 def quality_by_wave(tables) -> DataFrame:

@@ -52,6 +52,11 @@ def test_last_wave_gives_the_current_scorecard(spark, sf_small):
         map(tuple, suite.check_pass_rates(spark, sf_small).collect()))
 
 
+def test_targets_are_counted_by_wave_without_joins(spark, sf_small):
+    plan = trends.wave_quality_trend(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2  # of source and target weights, by key and by value
+
+
 def test_csv_text_survives_exactly(spark, scratch):
     # values made up for the test
     rows = [("0001", "8.00", ' lead "q", x\nline2 ', ""), (None, "", "a\\b", "\\"),
