@@ -102,6 +102,27 @@ def _usual_values(groups: DataFrame) -> DataFrame:
                                       F.col("best.found").alias("usual")))
 
 
+def _possible(df: DataFrame, rules: Sequence[tuple[tuple[str, ...], str]], rows: int, min_tested: float,
+              max_deviating: float) -> tuple[list[tuple[tuple[str, ...], str]], set[tuple[str, ...]]]:
+    """The rules that may hold, by estimates of distinct values from one scan, and the column sets that
+    surely test too few rows. What is ruled out has about as many groups as the table has rows, so counting
+    it would be most of the work.
+
+    Values on two rows or more are at most half as many as their rows. Each further dependent value that
+    occurs with the same values takes a deviating row."""
+    if not rules:
+        return [], set()
+    sets = list(dict.fromkeys(of for of, _ in rules))
+    distinct = lambda of, *more: F.hll_sketch_estimate(F.hll_sketch_agg(
+        F.when(_filled(of), F.xxhash64(*of, *[f(b) for b in more for f in (F.isnull, F.col)])), SKETCH_LG_K))
+    estimates = df.agg(*[F.coalesce(distinct(of), F.lit(0)) for of in sets],
+                       *[F.coalesce(distinct(of, b), F.lit(0)) for of, b in rules]).first()
+    values = dict(zip(sets, estimates, strict=False))
+    too_few = {of for of, n in values.items() if (1 - MARGIN) * n > (1 - min_tested / 2) * rows}
+    return [(of, b) for (of, b), n in zip(rules, estimates[len(sets):], strict=True) if of not in too_few
+            and (1 - MARGIN) * n <= (1 + MARGIN) * values[of] + max_deviating * rows], too_few
+
+
 def find_dependencies(df: DataFrame, min_tested: float = 0.5, max_deviating: float = 0.1
                       ) -> list[tuple[tuple[str, ...], str]]:
     """``(columns, dependent column)`` of the text columns that decide another: rows with equal values in
@@ -116,15 +137,16 @@ def find_dependencies(df: DataFrame, min_tested: float = 0.5, max_deviating: flo
     while level and rows:
         rules = [(of, b) for of in level for b in text if b not in of
                  and not any(set(small) <= set(of) and c == b for small, c in found)]
-        tested = {}
+        rules, too_few = _possible(df, rules, rows, min_tested, max_deviating)
         if rules:
             sums = (_usual_values(_value_groups(df, rules)).groupBy("rule")
                     .agg(F.sum("rows").alias("rows"), F.sum("most").alias("most")).collect())
             tested = {rules[r["rule"]]: (r["rows"], r["rows"] - r["most"]) for r in sums
                       if r["rows"] >= min_tested * rows}
             found += [rule for rule, (n, deviating) in tested.items() if deviating <= max_deviating * n]
+            too_few |= {of for of, b in rules if (of, b) not in tested}
         # more columns never test more rows, so a set that tests too few isn't extended
-        enough = {of for of, _ in tested}
+        enough = set(level) - too_few
         level = [of for of in combinations(text, len(level[0]) + 1)
                  if all(part in enough for part in combinations(of, len(of) - 1))]
     return sorted(found)

@@ -72,6 +72,14 @@ def test_rules_equal_those_of_all_column_sets(spark, seed):
                     r["row_count"]) for r in got) == broken
 
 
+def test_columns_of_distinct_values_are_not_counted(spark, monkeypatch):
+    counted, count = [], C._value_groups
+    monkeypatch.setattr(C, "_value_groups", lambda df, rules: counted.extend(rules) or count(df, rules))
+    df = spark.range(2000).selectExpr("string(id) AS key", "string(id % 7) AS a", "string(id % 7 % 3) AS b")
+    assert C.find_dependencies(df) == [(("a",), "b")]
+    assert counted and not any("key" in (*of, b) for of, b in counted)
+
+
 def test_references_need_nearly_all_values(spark):
     parents = spark.createDataFrame([(f"k{i}", None) for i in range(50)], "id string, note string")
     children = spark.createDataFrame([(f"k{i % 50}", f"k{i % 51}") for i in range(99)] + [(None, "k1")],
