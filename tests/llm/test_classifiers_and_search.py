@@ -56,6 +56,18 @@ def test_toxicity_is_learned_from_every_label(spark, corpus, parts):
         assert accuracy(scores, [toxic] * 50) > 0.9
 
 
+def test_learning_leaves_no_copies_of_its_state(spark, corpus, monkeypatch):
+    """The texts, an insult in every other one, are made up."""
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda v: sent.append(broadcast(v)) or sent[-1])
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, label int")
+    toxicity.learn_toxicity(corpus([f"so {('fine', 'nitwit')[k % 2]} it is" for k in range(40)]), labels)
+    assert sent
+    for state in sent:
+        with pytest.raises(Exception, match="destroyed"):
+            state.unpersist()
+
+
 @pytest.mark.parametrize("module, learn, score", [
     (quality, "learn_quality", "score_quality"), (toxicity, "learn_toxicity", "score_toxicity")])
 def test_odd_texts_get_a_score(spark, corpus, odd_texts, module, learn, score):
