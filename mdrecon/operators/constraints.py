@@ -19,18 +19,25 @@ from pyspark.sql import functions as F
 #: estimate may be too low: six times its standard error.
 SKETCH_LG_K = 14
 MARGIN = 0.05
+#: Values that one task counts at a time. There are as many tasks as that takes, so a task needs no more
+#: memory for longer tables.
+TASK_VALUES = 1 << 19
 
 
 def _subsets(columns: Sequence[str]) -> list[tuple[str, ...]]:
     return [part for size in range(1, len(columns) + 1) for part in combinations(columns, size)]
 
 
+def _tasks(values: int) -> int:
+    return -(-values // TASK_VALUES) or 1
+
+
 def find_keys(df: DataFrame, min_percent: int = 99) -> list[tuple[tuple[str, ...], int, int]]:
     """``(columns, rows, surplus rows)`` of every minimal set of columns whose values are distinct in at
     least ``min_percent`` in a hundred rows, NULLs counting as equal values.
 
     One scan estimates the distinct values of all column sets. The few that may be keys are counted
-    exactly."""
+    exactly. Hardly any of their values repeat, so rows are dealt by value before they are counted."""
     sets = _subsets(sorted(df.columns))
     token = {c: f"isnull(`{c}`), `{c}`" for c in df.columns}
     estimates = df.agg(F.count("*"), *[F.expr(  # as text, since there are many
@@ -45,7 +52,8 @@ def find_keys(df: DataFrame, min_percent: int = 99) -> list[tuple[tuple[str, ...
                  and not any(set(key) <= set(s) for key, _, _ in found)]
         if level:
             counts = reduce(DataFrame.unionByName, [
-                df.groupBy(*s).count().agg(F.sum(F.col("count") - 1).alias("surplus"))
+                df.select(F.xxhash64(*s).alias("_hash"), *s).repartition(_tasks(rows), "_hash")
+                .groupBy("_hash", *s).count().agg(F.sum(F.col("count") - 1).alias("surplus"))
                 .withColumn("of", F.lit(i)) for i, s in enumerate(level)])
             found += [(level[r["of"]], rows, r["surplus"]) for r in counts.orderBy("of").collect()
                       if 100 * (rows - r["surplus"]) >= min_percent * rows]
@@ -58,15 +66,19 @@ def find_references(tables: Mapping[str, DataFrame], keys: Sequence[tuple[str, s
     almost all occur in a key column (``table, column``) of another table. NULL values fail.
 
     All columns are counted by value at once, so each table is read once however many columns there
-    are to compare, and a frequent value is one row per task."""
+    are to compare. Parts of each table are counted first, which leaves one row a part of a frequent
+    value."""
     columns = [(t, c) for t, df in tables.items() for c, kind in df.dtypes if kind == "string"]
-    cells = reduce(DataFrame.unionByName, [
-        df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("of"), F.col(c).alias("value"))
-                                     for i, (name, c) in enumerate(columns) if name == t])))
-        for t, df in tables.items() if any(name == t for name, _ in columns)])
+    cells = {t: [F.struct(F.lit(i).alias("of"), F.col(c).alias("value"))
+                 for i, (name, c) in enumerate(columns) if name == t] for t in tables}
+    tasks = {t: _tasks(df.count() * len(cells[t])) for t, df in tables.items() if cells[t]}
+    # several parts a task, so that tasks are about equal
+    counts = reduce(DataFrame.unionByName, [
+        tables[t].withColumn("_part", F.pmod(F.xxhash64(*tables[t].columns), F.lit(16 * n)))
+        .repartition(n, "_part").select("_part", F.inline(F.array(*cells[t])))
+        .groupBy("_part", "of", "value").agg(F.count("*").alias("n")) for t, n in tasks.items()])
     in_column = [F.sum(F.when(F.col("of") == i, F.col("n"))).alias(f"n{i}") for i in range(len(columns))]
-    by_value = (cells.groupBy("of", "value").agg(F.count("*").alias("n"))
-                .groupBy("value").agg(*in_column))
+    by_value = counts.repartition(sum(tasks.values()), "value").groupBy("value").agg(*in_column)
     pairs = [(i, j) for i, (t, _) in enumerate(columns) for j, other in enumerate(columns)
              if other in keys and other[0] != t]
     known = F.col("value").isNotNull()

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from mdrecon.operators import constraints as C
 from mdrecon.plans import structure
@@ -89,6 +90,27 @@ def test_references_need_nearly_all_values(spark):
     assert C.find_references({"p": parents, "c": children.limit(0)}, [("p", "id")]) == []
 
 
+def test_no_task_counts_more_values_for_longer_tables(spark, monkeypatch):
+    monkeypatch.setattr(C, "TASK_VALUES", 500)
+    dealt, repartition = [], type(spark.range(1)).repartition
+
+    def watched(df, *by):
+        dealt.append(max(r["count"] for r in repartition(df, *by).groupBy(F.spark_partition_id()).count().collect()))
+        return repartition(df, *by)
+
+    monkeypatch.setattr(type(spark.range(1)), "repartition", watched)
+    parents = spark.range(4000).selectExpr("string(id) AS id", "IF(id % 2 = 0, 0D, -0D) AS zero")
+    children = spark.range(4000).selectExpr("string(id) AS of", "'often' AS note")
+    assert C.find_keys(parents) == [(("id",), 4000, 0)]
+    assert C.find_references({"p": parents, "c": children}, [("p", "id")]) == [("c", "of", "p", "id", 4000, 0)]
+    assert len(dealt) == 4 and max(dealt) < 1000
+
+
+def test_negative_zero_is_zero_in_keys(spark):
+    df = spark.range(100).selectExpr("IF(id < 2, IF(id = 0, 0D, -0D), double(id)) AS a")
+    assert C.find_keys(df) == [(("a",), 100, 1)]
+
+
 def test_jobs_take_odd_tables(spark, odd_dir):
     found = structure.infer_keys_and_references(spark, odd_dir).collect()
     assert all(99 <= r["pass_rate_pct"] <= 100 for r in found) and found
